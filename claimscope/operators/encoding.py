@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimscope.operators.joins import join_checked, measure_bytes
@@ -36,29 +36,33 @@ DIAGNOSIS_ENCODED = encoded_columns(DIAGNOSIS_CODE_COLUMNS)
 PROCEDURE_ENCODED = encoded_columns(PROCEDURE_CODE_COLUMNS)
 
 
-def target_encode(rows: DataFrame, lookup: DataFrame, code_columns: Sequence[str]) -> DataFrame:
-    """Add ``<col>_class_0`` / ``<col>_class_1`` for each code column.
+def target_encode_packed(
+    rows: DataFrame, lookup: DataFrame, code_columns: Sequence[str]
+) -> tuple[DataFrame, dict[str, Column]]:
+    """Join the lookup once per code column; returns rows and the output expressions.
 
     ``lookup`` has unique ``code`` and columns ``p0``, ``p1``.  Codes match as
-    exact text; ``rows`` should already hold codes in the lookup's form.
+    exact text; ``rows`` should already hold codes in the lookup's form.  Each
+    column's pair arrives as one array, so a long chain carries one field per
+    column.
     """
     table = lookup.select("code", "p0", "p1")
     size = measure_bytes(table)
     out = rows
+    outputs: dict[str, Column] = {}
     for c in code_columns:
-        side = table.select(
-            F.col("code").alias(c),
-            F.col("p0").alias(f"{c}_class_0"),
-            F.col("p1").alias(f"{c}_class_1"),
-        )
+        packed = f"encoded__{c}"
+        side = table.select(F.col("code").alias(c), F.array("p0", "p1").alias(packed))
         out = join_checked(out, side, c, "left", small_bytes=size)
-    return out.withColumns(
-        {
-            name: F.coalesce(F.col(name), F.lit(UNKNOWN_SHARE))
-            for c in code_columns
-            for name in (f"{c}_class_0", f"{c}_class_1")
-        }
-    )
+        outputs[f"{c}_class_0"] = F.coalesce(F.col(packed)[0], F.lit(UNKNOWN_SHARE))
+        outputs[f"{c}_class_1"] = F.coalesce(F.col(packed)[1], F.lit(UNKNOWN_SHARE))
+    return out, outputs
+
+
+def target_encode(rows: DataFrame, lookup: DataFrame, code_columns: Sequence[str]) -> DataFrame:
+    """Add ``<col>_class_0`` / ``<col>_class_1`` for each code column (0.5 when unknown)."""
+    out, outputs = target_encode_packed(rows, lookup, code_columns)
+    return out.select(*rows.columns, *[c.alias(n) for n, c in outputs.items()])
 
 
 def code_cells(claims: DataFrame, code_columns: Sequence[str]) -> DataFrame:

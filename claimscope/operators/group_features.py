@@ -23,11 +23,11 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from claimscope.operators.joins import _ROW_OVERHEAD, broadcast_limit
+from claimscope.operators.joins import ROW_OVERHEAD_BYTES, broadcast_limit
 from claimscope.sources.schemas import ANNUAL_AMOUNTS, COVERAGE_MONTHS
 
 Stage = Callable[..., DataFrame]
@@ -144,17 +144,21 @@ def _set_sizes(agg: DataFrame, key_columns: Sequence[str]) -> dict[int, tuple[in
     return {int(r[_SET]): (int(r["rows"]), int(r["key_bytes"])) for r in rows}
 
 
-def attach_families(
+def attach_families_packed(
     rows: DataFrame,
     agg: DataFrame,
     families: Sequence[Family],
     stage: Stage | None = None,
     name: str = "group_features",
-) -> DataFrame:
+) -> tuple[DataFrame, dict[str, Column]]:
     """Join each family's aggregate rows back to ``rows`` on its keys (left join).
 
-    The aggregate is staged (written once, partitioned by set) so each family
-    reads only its own part; each part is broadcast only if measured small.
+    Each family arrives as one ``array<double>`` column, so a long chain of
+    joins carries one field per family instead of one per value and the rows
+    stay narrow enough for whole-stage code generation; the returned mapping
+    gives the expression of every output column (as double).  The aggregate is staged (written
+    once, partitioned by set) so each family reads only its own part, and each
+    part is broadcast only if measured small.
     """
     columns = _ordered_union([f.keys for f in families])
     if stage is not None:
@@ -162,27 +166,35 @@ def attach_families(
     sizes = _set_sizes(agg, columns)
     cap = broadcast_limit(rows.sparkSession)
     out = rows
-    packed_columns: list[tuple[str, list[str]]] = []
+    outputs: dict[str, Column] = {}
     for fam in families:
         sid = grouping_set_id(columns, fam.keys)
         n_rows, key_bytes = sizes.get(sid, (0, 0))
-        width = _ROW_OVERHEAD + 8 * (len(fam.keys) + len(fam.values))
+        width = ROW_OVERHEAD_BYTES + 8 * (len(fam.keys) + len(fam.values))
         part = agg.where(F.col(_SET) == F.lit(sid))
         for k in fam.keys:
             part = part.where(F.col(k).isNotNull())
-        packed = f"_{sid}_{'_'.join(fam.keys)}"
-        part = part.select(
-            *fam.keys, F.struct(*[F.col(src).alias(dst) for src, dst in fam.values.items()]).alias(packed)
-        )
+        packed = f"{name}__{'__'.join(fam.keys)}"
+        part = part.select(*fam.keys, F.array(*[F.col(src).cast("double") for src in fam.values]).alias(packed))
         if 0 < cap and n_rows * width + key_bytes <= cap:
             out = out.join(F.broadcast(part), on=list(fam.keys), how="left")
         else:
             out = out.join(part.hint("merge"), on=list(fam.keys), how="left")
-        packed_columns.append((packed, list(fam.values.values())))
-    return out.select(
-        *[c for c in out.columns if c not in {p for p, _ in packed_columns}],
-        *[F.col(p)[v].alias(v) for p, names in packed_columns for v in names],
-    )
+        outputs.update({dst: F.col(packed)[i] for i, dst in enumerate(fam.values.values())})
+    return out, outputs
+
+
+def attach_families(
+    rows: DataFrame,
+    agg: DataFrame,
+    families: Sequence[Family],
+    stage: Stage | None = None,
+    name: str = "group_features",
+) -> DataFrame:
+    """As :func:`attach_families_packed`, with every output as a plain column of its own type."""
+    out, outputs = attach_families_packed(rows, agg, families, stage, name)
+    types = {dst: agg.schema[src].dataType for fam in families for src, dst in fam.values.items()}
+    return out.select(*rows.columns, *[c.cast(types[n]).alias(n) for n, c in outputs.items()])
 
 
 def add_group_means(rows: DataFrame, stage: Stage | None = None, keys=MEAN_KEYS, measures=MEAN_MEASURES) -> DataFrame:

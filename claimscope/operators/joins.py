@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, BooleanType, StringType
 
 # Bytes per row beyond the values: row header and hash-table entry.
-_ROW_OVERHEAD = 24
+ROW_OVERHEAD_BYTES = 24
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -29,7 +29,7 @@ def _is_variable(dtype) -> bool:
 
 def fixed_row_bytes(df: DataFrame) -> int:
     """Bytes per row for the fixed-width columns, plus 8 per variable-width slot."""
-    total = _ROW_OVERHEAD
+    total = ROW_OVERHEAD_BYTES
     for f in df.schema.fields:
         total += 1 if isinstance(f.dataType, BooleanType) else 8
     return total

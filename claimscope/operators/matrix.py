@@ -8,9 +8,9 @@ are tied to claims by key, never by row position.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimscope.operators.encoding import DIAGNOSIS_ENCODED, PROCEDURE_ENCODED
@@ -37,12 +37,20 @@ BASE_FEATURES = [
 FEATURE_COLUMNS = [*BASE_FEATURES, *MEAN_COLUMNS, *COUNT_COLUMNS, *DIAGNOSIS_ENCODED, *PROCEDURE_ENCODED]
 
 
-def feature_table(rows: DataFrame, features: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
-    """Ids plus features as doubles, a missing (null or NaN) value filled with 0."""
-    filled = [
-        F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")), F.lit(0.0)).alias(c)
-        for c in features
-    ]
+def feature_table(
+    rows: DataFrame, features: Sequence[str] = FEATURE_COLUMNS, sources: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """Ids plus features as doubles, a missing (null or NaN) value filled with 0.
+
+    ``sources`` may give the expression of a feature (for example a field of a
+    struct column); other features are read from the column of that name.
+    """
+    given = dict(sources or {})
+
+    def value(c: str) -> Column:
+        return given.get(c, F.col(c)).cast("double")
+
+    filled = [F.coalesce(F.nanvl(value(c), F.lit(None).cast("double")), F.lit(0.0)).alias(c) for c in features]
     return rows.select(*ID_COLUMNS, *filled)
 
 

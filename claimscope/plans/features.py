@@ -19,12 +19,12 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimscope.operators.encoding import DIAGNOSIS_CODE_COLUMNS, PROCEDURE_CODE_COLUMNS, target_encode
-from claimscope.operators.group_features import attach_families, count_aggregate, mean_aggregate
-from claimscope.operators.matrix import FEATURE_COLUMNS, feature_table
+from claimscope.operators.encoding import DIAGNOSIS_CODE_COLUMNS, PROCEDURE_CODE_COLUMNS, target_encode_packed
+from claimscope.operators.group_features import MEAN_KEYS, attach_families_packed, count_aggregate, mean_aggregate
+from claimscope.operators.matrix import BASE_FEATURES, FEATURE_COLUMNS, ID_COLUMNS, feature_table
 from claimscope.operators.prepare import prepare_claims, stack_claims, type_claims
 from claimscope.sources.store import KeyedStore, RunFolder, fingerprint
 from claimscope.sources.tables import ClaimInputs
@@ -63,23 +63,39 @@ def prepared_claims(spark: SparkSession, inputs: ClaimInputs, run: RunFolder | N
     )
 
 
-def feature_rows(spark: SparkSession, inputs: ClaimInputs, run: RunFolder) -> DataFrame:
-    """Prepared claims with all group features and encodings, before projection."""
+def feature_rows(spark: SparkSession, inputs: ClaimInputs, run: RunFolder) -> tuple[DataFrame, dict[str, Column]]:
+    """Prepared claims joined to every group feature and encoding.
+
+    Returns the joined rows and the expression of each derived feature; the
+    features stay packed (one struct per group or code column) until the
+    final projection.
+    """
     report_bad_service_dates(
         type_claims(stack_claims(inputs.read(spark, "inpatient_claims"), inputs.read(spark, "outpatient_claims")))
     )
     prepared = prepared_claims(spark, inputs, run)
     means, mean_families = mean_aggregate(prepared)
     counts, count_families = count_aggregate(prepared)
-    rows = attach_families(prepared, means, mean_families, run.materialize, "group_means")
-    rows = attach_families(rows, counts, count_families, run.materialize, "group_counts")
-    rows = target_encode(rows, inputs.read(spark, "diagnosis_encoding"), DIAGNOSIS_CODE_COLUMNS)
-    return target_encode(rows, inputs.read(spark, "procedure_encoding"), PROCEDURE_CODE_COLUMNS)
+    keys = [c for c in [*MEAN_KEYS, *DIAGNOSIS_CODE_COLUMNS, *PROCEDURE_CODE_COLUMNS] if c not in ID_COLUMNS]
+    # Base features travel as one array column: narrow rows keep the join chain in generated code.
+    base = F.array(*[F.col(c).cast("double") for c in BASE_FEATURES]).alias("base__features")
+    sources: dict[str, Column] = {c: F.col("base__features")[i] for i, c in enumerate(BASE_FEATURES)}
+    narrow = prepared.select(*ID_COLUMNS, *dict.fromkeys(keys), base)
+    rows, more = attach_families_packed(narrow, means, mean_families, run.materialize, "group_means")
+    sources.update(more)
+    rows, more = attach_families_packed(rows, counts, count_families, run.materialize, "group_counts")
+    sources.update(more)
+    rows, more = target_encode_packed(rows, inputs.read(spark, "diagnosis_encoding"), DIAGNOSIS_CODE_COLUMNS)
+    sources.update(more)
+    rows, more = target_encode_packed(rows, inputs.read(spark, "procedure_encoding"), PROCEDURE_CODE_COLUMNS)
+    sources.update(more)
+    return rows, sources
 
 
 def build_feature_table(spark: SparkSession, inputs: ClaimInputs, run: RunFolder | None = None) -> DataFrame:
     """The claim feature table (ids plus 208 features), computed, not stored."""
-    return feature_table(feature_rows(spark, inputs, run or RunFolder(spark)))
+    rows, sources = feature_rows(spark, inputs, run or RunFolder(spark))
+    return feature_table(rows, FEATURE_COLUMNS, sources)
 
 
 def feature_key(spark: SparkSession, inputs: ClaimInputs) -> str:
