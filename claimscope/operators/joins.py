@@ -50,6 +50,11 @@ def measure_bytes(df: DataFrame) -> int:
     return int(row["_rows"]) * fixed_row_bytes(df) + int(row["_var_bytes"])
 
 
+def plan_size_estimate(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df`` in bytes (file sizes for scans); no job runs."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+
+
 def join_checked(
     big: DataFrame,
     small: DataFrame,
@@ -61,12 +66,14 @@ def join_checked(
     """Join ``big`` to ``small``, broadcasting ``small`` only if it is measured small.
 
     ``small_bytes`` may carry a measurement made earlier; otherwise ``small``
-    is measured here.  ``how`` must keep ``big`` as the streamed side (inner,
-    left, left_semi, left_anti).
+    is measured here, unless Catalyst's estimate (on-disk size for a scan,
+    which the in-memory size only exceeds) is already over the limit, in
+    which case no measuring scan runs.  ``how`` must keep ``big`` as the
+    streamed side (inner, left, left_semi, left_anti).
     """
     spark = big.sparkSession
     cap = broadcast_limit(spark) if limit is None else limit
-    if cap > 0:
+    if cap > 0 and (small_bytes is not None or plan_size_estimate(small) <= cap):
         size = measure_bytes(small) if small_bytes is None else small_bytes
         if size <= cap:
             return big.join(F.broadcast(small), on=on, how=how)
