@@ -8,6 +8,7 @@ sort-merge join, which adaptive execution splits when a key is skewed.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +19,24 @@ from pyspark.sql.types import BinaryType, BooleanType, StringType
 ROW_OVERHEAD_BYTES = 24
 
 
+# Suffixes of Spark's byte-size settings ("10MB", "10485760b", "1g").
+_SIZE_UNITS = {"b": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40, "p": 1 << 50}
+
+
+def parse_bytes(text: str) -> int:
+    """A Spark byte-size setting in bytes; a bare number is bytes."""
+    m = re.fullmatch(r"\s*(-?\d+)\s*([a-zA-Z]*)\s*", text)
+    if not m:
+        raise ValueError(f"not a byte size: {text!r}")
+    unit = m.group(2).lower().rstrip("b") or "b"
+    if unit not in _SIZE_UNITS:
+        raise ValueError(f"not a byte size: {text!r}")
+    return int(m.group(1)) * _SIZE_UNITS[unit]
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's broadcast threshold in bytes; -1 disables broadcasting."""
-    return int(spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold())
+    return parse_bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10MB"))
 
 
 def _is_variable(dtype) -> bool:
@@ -50,9 +66,13 @@ def measure_bytes(df: DataFrame) -> int:
     return int(row["_rows"]) * fixed_row_bytes(df) + int(row["_var_bytes"])
 
 
-def plan_size_estimate(df: DataFrame) -> int:
-    """Catalyst's size estimate of ``df`` in bytes (file sizes for scans); no job runs."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+def rows_exceed(df: DataFrame, n: int) -> bool:
+    """True when ``df`` has more than ``n`` rows.
+
+    Each task stops after ``n + 1`` rows, so proving a large side large costs a
+    bounded read, not a scan of all of it.
+    """
+    return df.limit(n + 1).count() > n
 
 
 def join_checked(
@@ -66,14 +86,13 @@ def join_checked(
     """Join ``big`` to ``small``, broadcasting ``small`` only if it is measured small.
 
     ``small_bytes`` may carry a measurement made earlier; otherwise ``small``
-    is measured here, unless Catalyst's estimate (on-disk size for a scan,
-    which the in-memory size only exceeds) is already over the limit, in
-    which case no measuring scan runs.  ``how`` must keep ``big`` as the
+    is measured here, unless it has more rows than fit under the limit at its
+    fixed per-row width, which a bounded read proves without a full scan.  ``how`` must keep ``big`` as the
     streamed side (inner, left, left_semi, left_anti).
     """
     spark = big.sparkSession
     cap = broadcast_limit(spark) if limit is None else limit
-    if cap > 0 and (small_bytes is not None or plan_size_estimate(small) <= cap):
+    if cap > 0 and (small_bytes is not None or not rows_exceed(small, cap // fixed_row_bytes(small))):
         size = measure_bytes(small) if small_bytes is None else small_bytes
         if size <= cap:
             return big.join(F.broadcast(small), on=on, how=how)
