@@ -144,29 +144,33 @@ def _set_sizes(agg: DataFrame, key_columns: Sequence[str]) -> dict[int, tuple[in
     return {int(r[_SET]): (int(r["rows"]), int(r["key_bytes"])) for r in rows}
 
 
-def attach_families_packed(
-    rows: DataFrame,
+@dataclass(frozen=True)
+class FamilyPart:
+    """One family's aggregate rows (its keys plus one packed array) and their measured size."""
+
+    keys: tuple[str, ...]
+    rows: DataFrame
+    size_bytes: int
+    outputs: dict[str, Column]
+
+
+def family_parts(
     agg: DataFrame,
     families: Sequence[Family],
     stage: Stage | None = None,
     name: str = "group_features",
-) -> tuple[DataFrame, dict[str, Column]]:
-    """Join each family's aggregate rows back to ``rows`` on its keys (left join).
+) -> list[FamilyPart]:
+    """Each family's rows of ``agg``, keys not null, values packed in one ``array<double>``.
 
-    Each family arrives as one ``array<double>`` column, so a long chain of
-    joins carries one field per family instead of one per value and the rows
-    stay narrow enough for whole-stage code generation; the returned mapping
-    gives the expression of every output column (as double).  The aggregate is staged (written
-    once, partitioned by set) so each family reads only its own part, and each
-    part is broadcast only if measured small.
+    The aggregate is staged (written once, partitioned by set) so each family
+    reads only its own part; one small job measures every part (rows times
+    width plus key bytes) for the broadcast decision.
     """
     columns = _ordered_union([f.keys for f in families])
     if stage is not None:
         agg = stage(agg, name, partition_by=[_SET])
     sizes = _set_sizes(agg, columns)
-    cap = broadcast_limit(rows.sparkSession)
-    out = rows
-    outputs: dict[str, Column] = {}
+    parts = []
     for fam in families:
         sid = grouping_set_id(columns, fam.keys)
         n_rows, key_bytes = sizes.get(sid, (0, 0))
@@ -176,14 +180,52 @@ def attach_families_packed(
             part = part.where(F.col(k).isNotNull())
         packed = f"{name}__{'__'.join(fam.keys)}"
         part = part.select(*fam.keys, F.array(*[F.col(src).cast("double") for src in fam.values]).alias(packed))
-        if 0 < cap and n_rows * width + key_bytes <= cap:
-            out = out.join(F.broadcast(part), on=list(fam.keys), how="left")
-        else:
-            out = out.join(part.hint("merge"), on=list(fam.keys), how="left")
-        outputs.update({dst: F.col(packed)[i] for i, dst in enumerate(fam.values.values())})
+        outputs = {dst: F.col(packed)[i] for i, dst in enumerate(fam.values.values())}
+        parts.append(FamilyPart(tuple(fam.keys), part, n_rows * width + key_bytes, outputs))
+    return parts
+
+
+def join_parts(rows: DataFrame, parts: Sequence[FamilyPart], limit: int | None = None) -> tuple[DataFrame, dict[str, Column]]:
+    """Left-join every part to ``rows`` on its keys; returns rows and the output expressions.
+
+    A part within the broadcast limit is broadcast and moves no rows.  A larger
+    part needs a sort-merge join, which shuffles the rows; those joins run
+    first, while the rows carry the fewest feature columns, so each shuffle
+    moves as little as possible.  Adaptive execution splits a skewed key of a
+    sort-merge join.  Outputs keep the order of ``parts``.
+    """
+    cap = broadcast_limit(rows.sparkSession) if limit is None else limit
+
+    def fits(part: FamilyPart) -> bool:
+        return 0 < cap and part.size_bytes <= cap
+
+    out = rows
+    for part in [p for p in parts if not fits(p)] + [p for p in parts if fits(p)]:
+        side = F.broadcast(part.rows) if fits(part) else part.rows.hint("merge")
+        out = out.join(side, on=list(part.keys), how="left")
+    outputs: dict[str, Column] = {}
+    for part in parts:
+        outputs.update(part.outputs)
     return out, outputs
 
 
+def attach_families_packed(
+    rows: DataFrame,
+    agg: DataFrame,
+    families: Sequence[Family],
+    stage: Stage | None = None,
+    name: str = "group_features",
+) -> tuple[DataFrame, dict[str, Column]]:
+    """Join each family's aggregate rows back to ``rows`` on its keys (left join).
+
+    Each family arrives as one ``array<double>`` column, so a long chain of
+    joins carries one field per family instead of one per value and the rows
+    stay narrow enough for whole-stage code generation; the returned mapping
+    gives the expression of every output column (as double).
+    """
+    return join_parts(rows, family_parts(agg, families, stage, name))
+
+
 def attach_families(
     rows: DataFrame,
     agg: DataFrame,

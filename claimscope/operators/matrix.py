@@ -8,8 +8,11 @@ are tied to claims by key, never by row position.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +21,7 @@ from claimscope.operators.group_features import COUNT_COLUMNS, MEAN_COLUMNS
 from claimscope.sources.schemas import ANNUAL_AMOUNTS, CHRONIC_CONDITIONS, COVERAGE_MONTHS
 
 ID_COLUMNS = ["Provider", "ClaimID"]
+_STATS_VECTOR = "_scaling_input"
 
 # Claim and member attributes used as they are, in feature order.
 BASE_FEATURES = [
@@ -57,18 +61,29 @@ def feature_table(
 def scaling_stats(features: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS) -> list[tuple[float, float]]:
     """(mean, scale) per column: one aggregate pass; scale is the population std, 1 where it is 0.
 
-    The result is two numbers per column, so it goes to the driver whole.
+    The columns travel as one vector through Spark ML's ``Summarizer``: a
+    single compact aggregate whose per-task buffer is a few numbers per
+    column, where one SQL aggregate of two expressions per column spends more
+    time generating code than reading data.  ``Summarizer`` reports the sample
+    variance, which is turned into the population variance.  The result is two
+    numbers per column, so it goes to the driver whole.  Missing values must be
+    filled first (see :func:`feature_table`).
     """
-    aggs = []
-    for i, c in enumerate(columns):
-        aggs += [F.avg(F.col(c)).alias(f"m{i}"), F.stddev_pop(F.col(c)).alias(f"s{i}")]
-    row = features.agg(*aggs).first()
+    cols = list(columns)
+    if features.isEmpty():
+        return [(0.0, 1.0)] * len(cols)
+    vector = VectorAssembler(inputCols=cols, outputCol=_STATS_VECTOR, handleInvalid="error").transform(
+        features.select(*cols)
+    )
+    summary = vector.select(
+        Summarizer.metrics("count", "mean", "variance").summary(F.col(_STATS_VECTOR)).alias("s")
+    ).first()["s"]
+    n = int(summary["count"])
     out = []
-    for i in range(len(columns)):
-        mean, std = row[f"m{i}"], row[f"s{i}"]
-        mean = 0.0 if mean is None else float(mean)
-        std = 1.0 if std is None or std == 0.0 else float(std)
-        out.append((mean, std))
+    for mean, sample_var in zip(summary["mean"].toArray(), summary["variance"].toArray()):
+        var = max(float(sample_var), 0.0) * (n - 1) / n
+        std = math.sqrt(var)
+        out.append((float(mean), 1.0 if std == 0.0 else std))
     return out
 
 

@@ -5,7 +5,8 @@ Stages, each a Spark job over DataFrames:
 1. read the inputs with fixed schemas; stack the claim sources; parse dates;
 2. attach members, then complete the provider list (``claim_rows`` and the
    claimless-provider rows are written once, since both are read again);
-3. group means and claim counts (two grouping-set aggregates, joined back);
+3. group means and claim counts (two grouping-set aggregates, joined back,
+   the families too large to broadcast first, while rows are narrowest);
 4. target encodings from the two fixed-size lookups (broadcast joins);
 5. projection to ``Provider``, ``ClaimID`` and the 208 features, nulls as 0;
 6. the feature table is stored, keyed by a fingerprint of the inputs.
@@ -23,9 +24,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimscope.operators.encoding import DIAGNOSIS_CODE_COLUMNS, PROCEDURE_CODE_COLUMNS, target_encode_packed
-from claimscope.operators.group_features import MEAN_KEYS, attach_families_packed, count_aggregate, mean_aggregate
+from claimscope.operators.group_features import MEAN_KEYS, count_aggregate, family_parts, join_parts, mean_aggregate
 from claimscope.operators.matrix import BASE_FEATURES, FEATURE_COLUMNS, ID_COLUMNS, feature_table
-from claimscope.operators.prepare import prepare_claims, stack_claims, type_claims
+from claimscope.operators.prepare import prepare_claims
 from claimscope.sources.store import KeyedStore, RunFolder, fingerprint
 from claimscope.sources.tables import ClaimInputs
 
@@ -45,7 +46,7 @@ FEATURE_VERSION = "claim-features-1"
 
 
 def report_bad_service_dates(typed_claims: DataFrame) -> int:
-    """Log and return the number of claim rows whose service dates did not parse."""
+    """Log and return the number of rows whose service dates did not parse (null flags count as no)."""
     n = typed_claims.where(F.col("bad_service_date")).count()
     log.warning("claim rows with a service date that is not a valid yyyy-MM-dd date: %d", n)
     return n
@@ -70,10 +71,9 @@ def feature_rows(spark: SparkSession, inputs: ClaimInputs, run: RunFolder) -> tu
     features stay packed (one struct per group or code column) until the
     final projection.
     """
-    report_bad_service_dates(
-        type_claims(stack_claims(inputs.read(spark, "inpatient_claims"), inputs.read(spark, "outpatient_claims")))
-    )
     prepared = prepared_claims(spark, inputs, run)
+    # Counted on the written stage table: one column read, no second scan of the raw claims.
+    report_bad_service_dates(prepared)
     means, mean_families = mean_aggregate(prepared)
     counts, count_families = count_aggregate(prepared)
     keys = [c for c in [*MEAN_KEYS, *DIAGNOSIS_CODE_COLUMNS, *PROCEDURE_CODE_COLUMNS] if c not in ID_COLUMNS]
@@ -81,9 +81,9 @@ def feature_rows(spark: SparkSession, inputs: ClaimInputs, run: RunFolder) -> tu
     base = F.array(*[F.col(c).cast("double") for c in BASE_FEATURES]).alias("base__features")
     sources: dict[str, Column] = {c: F.col("base__features")[i] for i, c in enumerate(BASE_FEATURES)}
     narrow = prepared.select(*ID_COLUMNS, *dict.fromkeys(keys), base)
-    rows, more = attach_families_packed(narrow, means, mean_families, run.materialize, "group_means")
-    sources.update(more)
-    rows, more = attach_families_packed(rows, counts, count_families, run.materialize, "group_counts")
+    parts = family_parts(means, mean_families, run.materialize, "group_means")
+    parts += family_parts(counts, count_families, run.materialize, "group_counts")
+    rows, more = join_parts(narrow, parts)
     sources.update(more)
     rows, more = target_encode_packed(rows, inputs.read(spark, "diagnosis_encoding"), DIAGNOSIS_CODE_COLUMNS)
     sources.update(more)
