@@ -96,3 +96,24 @@ def test_rollup_counts_every_flag_row(spark, small_folder):
     assert total == flags.count()
     assert rollup.where("n_flagged > n_rows OR n_flagged < 0").count() == 0
     assert rollup.select("Provider_ID").distinct().count() == rollup.count()
+
+
+def test_review_queue_is_the_top_of_the_rollup(spark, small_folder):
+    rollup = scoring.provider_flag_rollup(spark, small_folder).toPandas()
+    labels = spark.read.parquet(f"{small_folder}/provider_labels.parquet").toPandas()
+    length = 7
+    queue = scoring.review_queue(
+        scoring.provider_flag_rollup(spark, small_folder),
+        spark.read.parquet(f"{small_folder}/provider_labels.parquet"),
+        length,
+    ).toPandas()
+    # Brute force: sort the whole rollup on the driver and take the first rows.
+    want = rollup.sort_values(
+        ["flag_share", "n_flagged", "n_rows", "Provider_ID"], ascending=[False, False, False, True]
+    ).head(length)
+    known = dict(zip(labels["Provider"], labels["PotentialFraud"]))
+    assert list(queue["review_rank"]) == list(range(1, len(want) + 1))
+    got = queue.sort_values("review_rank")
+    assert list(got["Provider_ID"]) == list(want["Provider_ID"])
+    assert list(got["n_rows"]) == list(want["n_rows"])
+    assert [known.get(p) for p in want["Provider_ID"]] == [None if v is None or v != v else v for v in got["PotentialFraud"]]
