@@ -74,6 +74,10 @@ COUNT_KEY_SETS = [
 
 COUNTED = "ClaimID"
 _SET = "_set"
+# Columns of the stacked large-family pieces and of their per-row gathering.
+_PIECE = "_piece"
+_VALUES = "_values"
+_GATHERED = "_gathered"
 
 
 def mean_column(key: str, measure: str) -> str:
@@ -151,6 +155,7 @@ class FamilyPart:
     keys: tuple[str, ...]
     rows: DataFrame
     size_bytes: int
+    column: str
     outputs: dict[str, Column]
 
 
@@ -181,26 +186,59 @@ def family_parts(
         packed = f"{name}__{'__'.join(fam.keys)}"
         part = part.select(*fam.keys, F.array(*[F.col(src).cast("double") for src in fam.values]).alias(packed))
         outputs = {dst: F.col(packed)[i] for i, dst in enumerate(fam.values.values())}
-        parts.append(FamilyPart(tuple(fam.keys), part, n_rows * width + key_bytes, outputs))
+        parts.append(FamilyPart(tuple(fam.keys), part, n_rows * width + key_bytes, packed, outputs))
     return parts
 
 
-def join_parts(rows: DataFrame, parts: Sequence[FamilyPart], limit: int | None = None) -> tuple[DataFrame, dict[str, Column]]:
+def join_parts(
+    rows: DataFrame,
+    parts: Sequence[FamilyPart],
+    limit: int | None = None,
+    row_id: str | None = None,
+) -> tuple[DataFrame, dict[str, Column]]:
     """Left-join every part to ``rows`` on its keys; returns rows and the output expressions.
 
     A part within the broadcast limit is broadcast and moves no rows.  A larger
-    part needs a sort-merge join, which shuffles the rows; those joins run
-    first, while the rows carry the fewest feature columns, so each shuffle
-    moves as little as possible.  Adaptive execution splits a skewed key of a
-    sort-merge join.  Outputs keep the order of ``parts``.
+    part needs a sort-merge join, which shuffles by the part's keys:
+
+    * with ``row_id`` (a unique column whose values are fixed, such as one
+      read from a written table), each large part joins only ``(row_id,
+      keys)``; the results are stacked and gathered per ``row_id`` in one
+      aggregate (at most one entry per large part in a group), and the full
+      rows are shuffled once, by ``row_id``, whatever the number of large
+      parts;
+    * without it, large parts join the full rows, first, while the rows carry
+      the fewest feature columns.
+
+    Adaptive execution splits a skewed key of a sort-merge join.  Outputs keep
+    the order of ``parts``.
     """
     cap = broadcast_limit(rows.sparkSession) if limit is None else limit
 
     def fits(part: FamilyPart) -> bool:
         return 0 < cap and part.size_bytes <= cap
 
+    large = [p for p in parts if not fits(p)]
+    small = [p for p in parts if fits(p)]
     out = rows
-    for part in [p for p in parts if not fits(p)] + [p for p in parts if fits(p)]:
+    if large and row_id is not None:
+        keyed = rows.select(row_id, *_ordered_union([p.keys for p in large]))
+        pieces = [
+            keyed.select(row_id, *p.keys)
+            .join(p.rows.hint("merge"), on=list(p.keys), how="left")
+            .select(row_id, F.lit(i).alias(_PIECE), F.col(p.column).alias(_VALUES))
+            for i, p in enumerate(large)
+        ]
+        stacked = pieces[0]
+        for piece in pieces[1:]:
+            stacked = stacked.unionByName(piece)
+        gathered = stacked.groupBy(row_id).agg(
+            F.map_from_entries(F.collect_list(F.struct(_PIECE, _VALUES))).alias(_GATHERED)
+        )
+        out = out.join(gathered.hint("merge"), on=row_id, how="left")
+        out = out.withColumns({p.column: F.col(_GATHERED)[F.lit(i)] for i, p in enumerate(large)}).drop(_GATHERED)
+        large = []
+    for part in large + small:
         side = F.broadcast(part.rows) if fits(part) else part.rows.hint("merge")
         out = out.join(side, on=list(part.keys), how="left")
     outputs: dict[str, Column] = {}

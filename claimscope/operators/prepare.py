@@ -28,6 +28,10 @@ from claimscope.sources.schemas import CHRONIC_CONDITIONS, CLAIM_COLUMNS, PROCED
 
 Stage = Callable[[DataFrame, str], DataFrame]
 
+# Unique id of a prepared row: claim rows count up from 0, claimless-provider rows down from -1.
+# The values are fixed once a stage writes them; recomputed lineage may number rows differently.
+ROW_ID = "row_id"
+
 
 def _no_stage(df: DataFrame, name: str) -> DataFrame:
     return df
@@ -114,9 +118,12 @@ def prepare_claims(
 
     ``stage(df, name)`` may write an intermediate table and return it read
     back; the member-joined rows are used twice (as rows and for the provider
-    completion), so a job passes a stage that materialises them.
+    completion), so a job passes a stage that materialises them.  Every row
+    gets a unique ``row_id``, stable once staged.
     """
     claims = type_claims(stack_claims(inpatient, outpatient))
-    claim_rows = stage(attach_members(claims, recode_members(members)), "claim_rows")
-    empty = stage(claimless_provider_rows(claim_rows, providers), "claimless_providers")
+    joined = attach_members(claims, recode_members(members))
+    claim_rows = stage(joined.withColumn(ROW_ID, F.monotonically_increasing_id()), "claim_rows")
+    empty = claimless_provider_rows(claim_rows, providers)
+    empty = stage(empty.withColumn(ROW_ID, F.lit(-1) - F.monotonically_increasing_id()), "claimless_providers")
     return claim_rows.unionByName(empty)

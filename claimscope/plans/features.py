@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from claimscope.operators.encoding import DIAGNOSIS_CODE_COLUMNS, PROCEDURE_CODE_COLUMNS, target_encode_packed
 from claimscope.operators.group_features import MEAN_KEYS, count_aggregate, family_parts, join_parts, mean_aggregate
 from claimscope.operators.matrix import BASE_FEATURES, FEATURE_COLUMNS, ID_COLUMNS, feature_table
-from claimscope.operators.prepare import prepare_claims
+from claimscope.operators.prepare import ROW_ID, prepare_claims
 from claimscope.sources.store import KeyedStore, RunFolder, fingerprint
 from claimscope.sources.tables import ClaimInputs
 
@@ -80,10 +80,11 @@ def feature_rows(spark: SparkSession, inputs: ClaimInputs, run: RunFolder) -> tu
     # Base features travel as one array column: narrow rows keep the join chain in generated code.
     base = F.array(*[F.col(c).cast("double") for c in BASE_FEATURES]).alias("base__features")
     sources: dict[str, Column] = {c: F.col("base__features")[i] for i, c in enumerate(BASE_FEATURES)}
-    narrow = prepared.select(*ID_COLUMNS, *dict.fromkeys(keys), base)
+    narrow = prepared.select(ROW_ID, *ID_COLUMNS, *dict.fromkeys(keys), base)
     parts = family_parts(means, mean_families, run.materialize, "group_means")
     parts += family_parts(counts, count_families, run.materialize, "group_counts")
-    rows, more = join_parts(narrow, parts)
+    # The prepared rows are staged, so their row ids are fixed and large families join skinny rows.
+    rows, more = join_parts(narrow, parts, row_id=ROW_ID)
     sources.update(more)
     rows, more = target_encode_packed(rows, inputs.read(spark, "diagnosis_encoding"), DIAGNOSIS_CODE_COLUMNS)
     sources.update(more)

@@ -49,6 +49,24 @@ def test_feature_values(features):
         assert g[2:] == pytest.approx(tuple(float(x) for x in w[2:]))
 
 
+def test_feature_values_without_broadcast(spark, tmp_path_factory):
+    # With broadcasting off every group family takes the sort-merge path over
+    # skinny (row id, keys) rows; the values must not change.
+    folder = write_batch(spark, str(tmp_path_factory.mktemp("golden_merge")))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = build_feature_table(spark, ClaimInputs.in_folder(folder)).select(*COLUMNS).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    got = sorted((tuple(r) for r in rows), key=_key)
+    want = sorted(EXPECTED, key=_key)
+    assert len(got) == len(want)
+    for g, w in zip(got, want):
+        assert g[:2] == w[:2]
+        assert g[2:] == pytest.approx(tuple(float(x) for x in w[2:]))
+
+
 def test_feature_table_has_ids_and_208_features(features):
     assert features.columns[:2] == ["Provider", "ClaimID"]
     assert len(features.columns) == 2 + 208

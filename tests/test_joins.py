@@ -42,13 +42,15 @@ def _claims(spark):
     )
 
 
+@pytest.mark.parametrize("row_id", [None, "row_id"])
 @pytest.mark.parametrize("limit", [0, 1 << 30, 120])
-def test_join_parts_same_values_on_every_path(spark, limit):
+def test_join_parts_same_values_on_every_path(spark, limit, row_id):
     # limit 0: every part by sort-merge; 1 GiB: every part broadcast; 120 bytes: mixed.
-    claims = _claims(spark)
+    claims = _claims(spark).withColumn("row_id", F.expr("cast(substring(ClaimID, 2) as bigint)"))
     agg, families = mean_aggregate(claims, ["Provider", "BeneID"], ["amount"])
     parts = family_parts(agg, families)
-    rows, outputs = join_parts(claims, parts, limit=limit)
+    rows, outputs = join_parts(claims, parts, limit=limit, row_id=row_id)
+    assert rows.count() == 5
     got = {
         r["ClaimID"]: (r["p"], r["b"])
         for r in rows.select(
