@@ -9,7 +9,7 @@ provider ids and never the claim rows themselves.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -113,16 +113,21 @@ def prepare_claims(
     members: DataFrame,
     providers: DataFrame,
     stage: Stage = _no_stage,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """The prepared claim table, before group features and encodings.
 
     ``stage(df, name)`` may write an intermediate table and return it read
     back; the member-joined rows are used twice (as rows and for the provider
     completion), so a job passes a stage that materialises them.  Every row
-    gets a unique ``row_id``, stable once staged.
+    gets a unique ``row_id``, stable once staged.  ``columns`` keeps only
+    those columns (plus ``row_id``); the projection reaches below the member
+    join, so unused columns are neither shuffled nor written.
     """
     claims = type_claims(stack_claims(inpatient, outpatient))
     joined = attach_members(claims, recode_members(members))
+    if columns is not None:
+        joined = joined.select(*dict.fromkeys(columns))
     claim_rows = stage(joined.withColumn(ROW_ID, F.monotonically_increasing_id()), "claim_rows")
     empty = claimless_provider_rows(claim_rows, providers)
     empty = stage(empty.withColumn(ROW_ID, F.lit(-1) - F.monotonically_increasing_id()), "claimless_providers")

@@ -24,7 +24,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimscope.operators.encoding import DIAGNOSIS_CODE_COLUMNS, PROCEDURE_CODE_COLUMNS, target_encode_packed
-from claimscope.operators.group_features import MEAN_KEYS, count_aggregate, family_parts, join_parts, mean_aggregate
+from claimscope.operators.group_features import (
+    MEAN_KEYS,
+    MEAN_MEASURES,
+    count_aggregate,
+    family_parts,
+    join_parts,
+    mean_aggregate,
+)
 from claimscope.operators.matrix import BASE_FEATURES, FEATURE_COLUMNS, ID_COLUMNS, feature_table
 from claimscope.operators.prepare import ROW_ID, prepare_claims
 from claimscope.sources.store import KeyedStore, RunFolder, fingerprint
@@ -52,8 +59,29 @@ def report_bad_service_dates(typed_claims: DataFrame) -> int:
     return n
 
 
-def prepared_claims(spark: SparkSession, inputs: ClaimInputs, run: RunFolder | None = None) -> DataFrame:
-    """The prepared claim table; with ``run``, its reused parts are written once."""
+# Prepared columns the feature job reads: ids, group keys, code columns, measures and base features.
+FEATURE_SOURCE_COLUMNS = list(
+    dict.fromkeys(
+        [
+            *ID_COLUMNS,
+            *MEAN_KEYS,
+            *DIAGNOSIS_CODE_COLUMNS,
+            *PROCEDURE_CODE_COLUMNS,
+            *MEAN_MEASURES,
+            *BASE_FEATURES,
+            "bad_service_date",
+        ]
+    )
+)
+
+
+def prepared_claims(
+    spark: SparkSession, inputs: ClaimInputs, run: RunFolder | None = None, columns: list[str] | None = None
+) -> DataFrame:
+    """The prepared claim table; with ``run``, its reused parts are written once.
+
+    ``columns`` limits the prepared columns (``row_id`` is always kept).
+    """
     stage = (lambda df, name: run.materialize(df, name)) if run is not None else (lambda df, name: df)
     return prepare_claims(
         inputs.read(spark, "inpatient_claims"),
@@ -61,6 +89,7 @@ def prepared_claims(spark: SparkSession, inputs: ClaimInputs, run: RunFolder | N
         inputs.read(spark, "beneficiaries"),
         inputs.read(spark, "provider_list"),
         stage=stage,
+        columns=columns,
     )
 
 
@@ -71,7 +100,7 @@ def feature_rows(spark: SparkSession, inputs: ClaimInputs, run: RunFolder) -> tu
     features stay packed (one struct per group or code column) until the
     final projection.
     """
-    prepared = prepared_claims(spark, inputs, run)
+    prepared = prepared_claims(spark, inputs, run, FEATURE_SOURCE_COLUMNS)
     # Counted on the written stage table: one column read, no second scan of the raw claims.
     report_bad_service_dates(prepared)
     means, mean_families = mean_aggregate(prepared)
