@@ -202,13 +202,14 @@ def join_parts(
     part needs a sort-merge join, which shuffles by the part's keys:
 
     * with ``row_id`` (a unique column whose values are fixed, such as one
-      read from a written table), each large part joins only ``(row_id,
-      keys)``; the results are stacked and gathered per ``row_id`` in one
+      read from a written table) and two or more large parts, each large part
+      joins only ``(row_id, keys)``; the results are stacked and gathered per ``row_id`` in one
       aggregate (at most one entry per large part in a group), and the full
       rows are shuffled once, by ``row_id``, whatever the number of large
       parts;
-    * without it, large parts join the full rows, first, while the rows carry
-      the fewest feature columns.
+    * otherwise large parts join the full rows, first, while the rows carry
+      the fewest feature columns (one large part shuffles the rows once
+      either way, and this way needs no gathering).
 
     Adaptive execution splits a skewed key of a sort-merge join.  Outputs keep
     the order of ``parts``.
@@ -221,7 +222,7 @@ def join_parts(
     large = [p for p in parts if not fits(p)]
     small = [p for p in parts if fits(p)]
     out = rows
-    if large and row_id is not None:
+    if len(large) >= 2 and row_id is not None:
         keyed = rows.select(row_id, *_ordered_union([p.keys for p in large]))
         pieces = [
             keyed.select(row_id, *p.keys)
