@@ -190,6 +190,27 @@ def family_parts(
     return parts
 
 
+def _keys_present(keys: Sequence[str]) -> Column:
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & F.col(k).isNotNull()
+    return cond
+
+
+def left_join_present_keys(rows: DataFrame, side: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``rows`` left-joined to ``side``, shuffling only rows whose keys are all present.
+
+    A row with a null key can match nothing, and in a sort-merge join all such
+    rows would hash to one task; they skip the join and get nulls instead.
+    ``rows`` is read twice, so it should be a cheap input such as a scan.
+    """
+    present = _keys_present(keys)
+    matched = rows.where(present).join(side, on=list(keys), how="left")
+    extra = [f for f in side.schema.fields if f.name not in set(keys)]
+    missing = rows.where(~present).select(*rows.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in extra])
+    return matched.unionByName(missing)
+
+
 def join_parts(
     rows: DataFrame,
     parts: Sequence[FamilyPart],
@@ -211,8 +232,9 @@ def join_parts(
       the fewest feature columns (one large part shuffles the rows once
       either way, and this way needs no gathering).
 
-    Adaptive execution splits a skewed key of a sort-merge join.  Outputs keep
-    the order of ``parts``.
+    Rows whose keys are null never enter a sort-merge join: they would all
+    hash to one task and can match nothing.  Adaptive execution splits a
+    skewed key of a sort-merge join.  Outputs keep the order of ``parts``.
     """
     cap = broadcast_limit(rows.sparkSession) if limit is None else limit
 
@@ -225,7 +247,8 @@ def join_parts(
     if len(large) >= 2 and row_id is not None:
         keyed = rows.select(row_id, *_ordered_union([p.keys for p in large]))
         pieces = [
-            keyed.select(row_id, *p.keys)
+            keyed.where(_keys_present(p.keys))
+            .select(row_id, *p.keys)
             .join(p.rows.hint("merge"), on=list(p.keys), how="left")
             .select(row_id, F.lit(i).alias(_PIECE), F.col(p.column).alias(_VALUES))
             for i, p in enumerate(large)
@@ -240,8 +263,13 @@ def join_parts(
         out = out.withColumns({p.column: F.col(_GATHERED)[F.lit(i)] for i, p in enumerate(large)}).drop(_GATHERED)
         large = []
     for part in large + small:
-        side = F.broadcast(part.rows) if fits(part) else part.rows.hint("merge")
-        out = out.join(side, on=list(part.keys), how="left")
+        if fits(part):
+            out = out.join(F.broadcast(part.rows), on=list(part.keys), how="left")
+        elif out is rows:
+            # The first join reads the input rows, so reading them twice is cheap.
+            out = left_join_present_keys(out, part.rows.hint("merge"), part.keys)
+        else:
+            out = out.join(part.rows.hint("merge"), on=list(part.keys), how="left")
     outputs: dict[str, Column] = {}
     for part in parts:
         outputs.update(part.outputs)

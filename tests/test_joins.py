@@ -37,6 +37,7 @@ def _claims(spark):
             ("C3", "P2", "B1", 50.0),
             ("C4", "P2", None, 70.0),
             ("C5", None, "B3", 10.0),
+            ("C6", None, None, 5.0),
         ],
         "ClaimID string, Provider string, BeneID string, amount double",
     )
@@ -50,7 +51,7 @@ def test_join_parts_same_values_on_every_path(spark, limit, row_id):
     agg, families = mean_aggregate(claims, ["Provider", "BeneID"], ["amount"])
     parts = family_parts(agg, families)
     rows, outputs = join_parts(claims, parts, limit=limit, row_id=row_id)
-    assert rows.count() == 5
+    assert rows.count() == 6
     got = {
         r["ClaimID"]: (r["p"], r["b"])
         for r in rows.select(
@@ -63,6 +64,7 @@ def test_join_parts_same_values_on_every_path(spark, limit, row_id):
         "C3": (60.0, 75.0),
         "C4": (60.0, None),
         "C5": (None, 10.0),
+        "C6": (None, None),
     }
     assert list(outputs) == ["Provider_Avg_amount", "BeneID_Avg_amount"]
 
