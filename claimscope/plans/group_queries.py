@@ -262,7 +262,7 @@ def count_provider_diagnosis_group(spark: SparkSession, folder: str) -> DataFram
     return counts_by_keys(spark, folder, ["Provider", "DiagnosisGroupCode"])
 
 
-# Reference SQL per query, named for what each computes.
+# SQL statement of each query's result, named for what it computes.
 MEAN_BY_PROVIDER_SQL = mean_by_key_sql("Provider")
 MEAN_BY_MEMBER_SQL = mean_by_key_sql("BeneID")
 MEAN_BY_OTHER_PHYSICIAN_SQL = mean_by_key_sql("OtherPhysician")
