@@ -87,15 +87,23 @@ def attach_members(claims: DataFrame, members: DataFrame) -> DataFrame:
     return join_checked(claims, members, "BeneID", "inner")
 
 
-def claimless_provider_rows(claim_rows: DataFrame, providers: DataFrame) -> DataFrame:
+def claim_providers(claim_rows: DataFrame) -> DataFrame:
+    """Distinct non-null providers of the claim rows (map-side de-duplicated before the shuffle)."""
+    return claim_rows.select("Provider").where(F.col("Provider").isNotNull()).distinct()
+
+
+def claimless_provider_rows(claim_rows: DataFrame, providers: DataFrame, seen: DataFrame | None = None) -> DataFrame:
     """One row per listed provider without claim rows, only ``Provider`` set.
 
     Equal to the extra rows of a full outer join of the claim rows with the
     provider list on ``Provider`` (null never matches).  Only the distinct
     claim providers are shuffled, after map-side de-duplication, so a provider
-    holding a large share of the claims puts no load on one task.
+    holding a large share of the claims puts no load on one task.  ``seen``
+    may give those distinct providers already computed (see
+    :func:`claim_providers`).
     """
-    seen = claim_rows.select("Provider").where(F.col("Provider").isNotNull()).distinct()
+    if seen is None:
+        seen = claim_providers(claim_rows)
     listed = providers.select("Provider").where(F.col("Provider").isNotNull())
     missing = join_checked(listed, seen, "Provider", "left_anti")
     fields = claim_rows.schema.fields
@@ -129,6 +137,8 @@ def prepare_claims(
     if columns is not None:
         joined = joined.select(*dict.fromkeys(columns))
     claim_rows = stage(joined.withColumn(ROW_ID, F.monotonically_increasing_id()), "claim_rows")
-    empty = claimless_provider_rows(claim_rows, providers)
+    # Written once: the size check and the anti join both read it.
+    seen = stage(claim_providers(claim_rows), "claim_providers")
+    empty = claimless_provider_rows(claim_rows, providers, seen)
     empty = stage(empty.withColumn(ROW_ID, F.lit(-1) - F.monotonically_increasing_id()), "claimless_providers")
     return claim_rows.unionByName(empty)
