@@ -3,6 +3,7 @@
     python -m claimscope flags    --inputs FOLDER --out PATH
     python -m claimscope fit      --inputs FOLDER --out PATH
     python -m claimscope evaluate --inputs FOLDER --out PATH
+    python -m claimscope review-queue --inputs FOLDER --out PATH
 
 The result is written as Parquet to ``--out``.
 """
@@ -22,6 +23,7 @@ JOBS = {
     "score": scoring.score_claims,
     "evaluate": scoring.validation_evaluation,
     "rollup": scoring.provider_flag_rollup,
+    "review-queue": scoring.provider_review_queue,
 }
 
 
