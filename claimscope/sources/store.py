@@ -13,6 +13,8 @@ from __future__ import annotations
 import hashlib
 import json
 import posixpath
+import re
+import tempfile
 import time
 import uuid
 from collections.abc import Iterable
@@ -60,13 +62,20 @@ def file_signature(spark: SparkSession, path: str) -> list[tuple[str, int, int]]
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for this library's writes, from the session's settings."""
+    """The shared folder for this library's writes, from the session's settings.
+
+    A local session without the setting gets a new temporary folder.
+    """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         current = spark.sparkContext.getCheckpointDir()
         if current:
             # setCheckpointDir adds a per-application folder; keep the shared parent.
             base = posixpath.dirname(current.rstrip("/"))
+    if not base and re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        # One process does all the work, so a folder of this machine is shared by all of it.
+        base = tempfile.mkdtemp(prefix="run-")
+        spark.sparkContext.setCheckpointDir(base)
     if not base:
         raise RuntimeError(
             "no shared work folder: set spark.checkpoint.dir (or call "
