@@ -85,7 +85,8 @@ def fit_log_ratios(samples: DataFrame) -> list[float]:
 
     Returns, for every pair of neighbouring characters of the models' alphabet,
     the logarithm of the ratio of its probabilities: a list of fixed size, 0
-    for pairs that neither kind of string shows and for other characters.
+    for other characters.  Two digits count for neither side, for the numbers
+    in ordinary texts look random too.
     """
     n = len(_ALPHABET) + 1
     at = F.explode(F.sequence(F.lit(1), F.length("value") - 1)).alias("at")
@@ -100,6 +101,8 @@ def fit_log_ratios(samples: DataFrame) -> list[float]:
     for a in range(1, n):
         ordinary, random = (counts[r][a] for r in (0, 1))
         for b in range(1, n):
+            if (_ALPHABET[a - 1] + _ALPHABET[b - 1]).isdigit():
+                continue
             p_random = (random[b] + 1) / (sum(random[1:]) + n)
             p_ordinary = (ordinary[b] + 1) / (sum(ordinary[1:]) + n)
             ratios[a * n + b] = round(math.log(p_random / p_ordinary), 4)
