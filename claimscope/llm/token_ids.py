@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from claimscope.llm.words import slices, text_bytes, word_hashes, word_spans
 
 # Distinct words a worker remembers; the memory is emptied when it is full.
-KNOWN_WORDS = 1_500_000
+KNOWN_WORDS = 1_000_000
 
 # Words that normalisation leaves as they are: lower-case, precomposed letters.  Punctuation after
 # them (but for an apostrophe, which may belong to letters) is a piece of its own.
