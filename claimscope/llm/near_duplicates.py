@@ -201,7 +201,8 @@ def near_duplicates(
     )
     nodes = run.materialize(nodes, "nodes")
     regions = run.materialize(_regions(nodes.select("node", "signature"), run), "regions")
-    wanted = regions.join(texts.withColumnRenamed("doc_id", "node"), "node").select("region", "node", "text")
+    # Both sides grow with the corpus, so this is a merge join at every size.
+    wanted = texts.withColumnRenamed("doc_id", "node").join(regions.hint("merge"), "node").select("region", "node", "text")
     edges = wanted.repartition("region").sortWithinPartitions("region").mapInArrow(_links(words, percent), "a long, b long")
     components = connected_components(edges)
     joined = nodes.join(components, "node", "left").select("set_key", F.coalesce("component", "node").alias("component_id"))

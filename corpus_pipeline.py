@@ -19,7 +19,6 @@ from claimscope.llm.mixing import mixed_documents
 from claimscope.llm.near_duplicates import near_duplicates
 from claimscope.llm.packing import pack_examples
 from claimscope.llm.token_ids import tokenizer_path
-from claimscope.operators.joins import join_checked
 from claimscope.sources.store import RunFolder
 
 # A text of which the best language knows a smaller share of n-grams is in none of the languages.
@@ -34,7 +33,8 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return join_checked(docs, dropped.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """The documents but for those dropped, whose number grows with the corpus: a merge join at every size."""
+    return docs.join(dropped.select("doc_id").hint("merge"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
