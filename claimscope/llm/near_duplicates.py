@@ -89,11 +89,15 @@ def _in_pieces(dense: DataFrame, next_prefix: Column) -> DataFrame:
     return dealt.unionByName(pivots).select(F.xxhash64("region", "_piece").alias("region"), "node")
 
 
-def _regions(nodes: DataFrame, run: RunFolder) -> DataFrame:
-    """(region, node): the texts to compare with each other, each set of texts once."""
+def _regions(nodes: DataFrame, run: RunFolder) -> tuple[DataFrame, DataFrame | None]:
+    """(region, node): the texts to compare with each other, each set of texts once.
+
+    The second table has the members of regions that were too large at the
+    first depth, if there are any: their pairs were not all compared.
+    """
     trees = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
     active = nodes.select("node", "signature", trees)
-    found = []
+    found, large = [], None
     for level, depth in enumerate(DEPTHS):
         last = depth == DEPTHS[-1]
         active = active.withColumn("region", _prefix(depth))
@@ -104,6 +108,8 @@ def _regions(nodes: DataFrame, run: RunFolder) -> DataFrame:
         dense = members.filter(F.col("n") > MOST_IN_REGION)
         if dense.isEmpty():
             break
+        if level == 0:
+            large = dense.select("region", "node", "n")
         if level == 0 or last:
             found.append(_in_pieces(dense, _prefix(DEPTHS[min(level + 1, len(DEPTHS) - 1)])))
         active = dense.select("node", "signature", "tree")
@@ -113,17 +119,45 @@ def _regions(nodes: DataFrame, run: RunFolder) -> DataFrame:
     # The same texts often meet in several trees; comparing them once is enough.
     sets = together.groupBy("region").agg(F.array_sort(F.collect_set("node")).alias("nodes")).select("nodes").distinct()
     sets = sets.filter(F.size("nodes") > 1)
-    return sets.select(F.xxhash64("nodes").alias("region"), F.explode("nodes").alias("node"))
+    return sets.select(F.xxhash64("nodes").alias("region"), F.explode("nodes").alias("node")), large
 
 
-def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
+def _open_pairs(large: DataFrame, components: DataFrame, run: RunFolder) -> DataFrame:
+    """(region, node, known): what is left to compare in regions that were too large at first.
+
+    By now most texts of such a region are in one component.  Only the others
+    can have links that were missed, so they meet every text of the region, in
+    blocks of bounded size.  ``known`` is the component of the text.
+    """
+    labelled = large.join(components.hint("merge"), "node", "left").select(
+        "region", "node", "n", F.coalesce("component", "node").alias("known")
+    )
+    labelled = run.materialize(labelled, "large_regions")
+    main = labelled.groupBy("region", "known").count().groupBy("region").agg(F.max_by("known", "count").alias("_main"))
+    others = join_checked(labelled, main, "region", "inner").filter("known <> _main").drop("_main")
+    half = MOST_IN_REGION // 2
+    pieces = F.ceil(F.col("n") / half)
+    sizes = others.groupBy("region").agg(F.ceil(F.count(F.lit(1)) / half).alias("_chunks"))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), n - 1))
+    share = lambda n: F.pmod(F.xxhash64("node"), n)
+    cells = ["region", "node", "known", "_chunk", "_piece"]
+    of_others = join_checked(others, sizes, "region", "inner").withColumns({"_chunk": share(F.col("_chunks")), "_piece": every(pieces)})
+    of_all = join_checked(labelled, sizes, "region", "inner").withColumns({"_piece": share(pieces), "_chunk": every(F.col("_chunks"))})
+    both = of_others.select(*cells).unionByName(of_all.select(*cells))
+    return both.select(F.xxhash64("region", "_chunk", "_piece").alias("region"), "node", "known").distinct()
+
+
+def link_sets(sets: list[np.ndarray], percent: int, known: np.ndarray | None = None) -> np.ndarray:
     """Components of sets linked where 100 * shared >= percent * united; the first index of each names it.
 
-    Each step compares one set with all others.  It ends when every pair that
+    Sets with equal values in ``known`` are connected from the start.  Each step compares one set with all others.  It ends when every pair that
     was not compared is connected anyway.
     """
     n = len(sets)
     label = np.arange(n)
+    if known is not None:
+        _, first, group = np.unique(known, return_index=True, return_inverse=True)
+        label = first[group]
     sizes = np.fromiter(map(len, sets), np.int64, n)
     values, codes = np.unique(np.concatenate(sets), return_inverse=True)
     offsets = np.concatenate([[0], np.cumsum(sizes)])
@@ -144,31 +178,32 @@ def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 
 def _links(words: int, percent: int):
-    """Task function: rows (region, node, text) with each region's rows together, to edges (a, b)."""
+    """Task function: rows (region, node, known, text) with each region's rows together, to edges (a, b)."""
 
-    def region_edges(nodes: np.ndarray, sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        label = link_sets(sets, percent)
+    def region_edges(nodes: np.ndarray, known: list[int], sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        label = link_sets(sets, percent, np.array(known))
         own = label != np.arange(len(label))
         return nodes[own], nodes[label[own]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        region, nodes, sets = None, [], []
+        region, nodes, known, sets = None, [], [], []
         for batch in batches:
-            regions, ids = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            regions, ids, components = (batch.column(i).to_numpy() for i in range(3))
             edges = []
-            for a, b in slices(batch.column(2)):
-                hashes, offsets = shingle_hashes(batch.column(2).slice(a, b - a), words)
+            for a, b in slices(batch.column(3)):
+                hashes, offsets = shingle_hashes(batch.column(3).slice(a, b - a), words)
                 for i in range(b - a):
                     if regions[a + i] != region:
                         if len(nodes) > 1:
-                            edges.append(region_edges(np.array(nodes), sets))
-                        region, nodes, sets = regions[a + i], [], []
+                            edges.append(region_edges(np.array(nodes), known, sets))
+                        region, nodes, known, sets = regions[a + i], [], [], []
                     nodes.append(ids[a + i])
+                    known.append(components[a + i])
                     sets.append(hashes[offsets[i] : offsets[i + 1]])
             if edges:
                 yield pa.record_batch([pa.array(np.concatenate(side)) for side in zip(*edges, strict=True)], names=["a", "b"])
         if len(nodes) > 1:
-            yield pa.record_batch([pa.array(side) for side in region_edges(np.array(nodes), sets)], names=["a", "b"])
+            yield pa.record_batch([pa.array(side) for side in region_edges(np.array(nodes), known, sets)], names=["a", "b"])
 
     return run
 
@@ -200,11 +235,19 @@ def near_duplicates(
         .select("set_key", F.col("_first.doc_id").alias("node"), F.col("_first.signature").alias("signature"))
     )
     nodes = run.materialize(nodes, "nodes")
-    regions = run.materialize(_regions(nodes.select("node", "signature"), run), "regions")
-    # Both sides grow with the corpus, so this is a merge join at every size.
-    wanted = texts.withColumnRenamed("doc_id", "node").join(regions.hint("merge"), "node").select("region", "node", "text")
-    edges = wanted.repartition("region").sortWithinPartitions("region").mapInArrow(_links(words, percent), "a long, b long")
+    regions, large = _regions(nodes.select("node", "signature"), run)
+
+    def links(compared: DataFrame, name: str) -> DataFrame:
+        compared = run.materialize(compared, name)
+        # Both sides grow with the corpus, so this is a merge join at every size.
+        wanted = texts.withColumnRenamed("doc_id", "node").join(compared.hint("merge"), "node")
+        together = wanted.select("region", "node", "known", "text").repartition("region").sortWithinPartitions("region")
+        return run.materialize(together.mapInArrow(_links(words, percent), "a long, b long"), f"{name}_links")
+
+    edges = links(regions.withColumn("known", F.col("node")), "regions")
     components = connected_components(edges)
+    if large is not None:
+        components = connected_components(edges.unionByName(links(_open_pairs(large, components, run), "open_pairs")))
     joined = nodes.join(components, "node", "left").select("set_key", F.coalesce("component", "node").alias("component_id"))
     return sketches.join(joined, "set_key", "left").select(
         "doc_id",
