@@ -107,12 +107,15 @@ def claimless_provider_rows(claim_rows: DataFrame, providers: DataFrame, seen: D
     listed = providers.select("Provider").where(F.col("Provider").isNotNull())
     missing = join_checked(listed, seen, "Provider", "left_anti")
     fields = claim_rows.schema.fields
-    return missing.select(
+    rows = missing.select(
         *[
             F.col("Provider") if f.name == "Provider" else F.lit(None).cast(f.dataType).alias(f.name)
             for f in fields
         ]
-    ).withColumn("WhetherDead", F.lit(0).cast(claim_rows.schema["WhetherDead"].dataType))
+    )
+    if "WhetherDead" not in claim_rows.columns:
+        return rows
+    return rows.withColumn("WhetherDead", F.lit(0).cast(claim_rows.schema["WhetherDead"].dataType))
 
 
 def prepare_claims(

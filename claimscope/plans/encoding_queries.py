@@ -73,7 +73,7 @@ FIT_PROCEDURE_ENCODING_SQL = _fit_sql(PROCEDURE_CODE_COLUMNS, plain=True)
 
 def _encoded(spark: SparkSession, folder: str, lookup: str, columns: list[str], names: list[str]) -> DataFrame:
     inputs = ClaimInputs.in_folder(folder)
-    prepared = prepared_claims(spark, inputs, RunFolder(spark))
+    prepared = prepared_claims(spark, inputs, RunFolder(spark), ["ClaimID", "Provider", *columns])
     rows = target_encode(prepared, inputs.read(spark, lookup), columns)
     return rows.select("ClaimID", "Provider", *names)
 

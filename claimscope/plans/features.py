@@ -129,7 +129,7 @@ def build_feature_table(spark: SparkSession, inputs: ClaimInputs, run: RunFolder
 
 
 def feature_key(spark: SparkSession, inputs: ClaimInputs) -> str:
-    return fingerprint(spark, {n: inputs.path_of(n) for n in FEATURE_INPUTS}, FEATURE_VERSION)
+    return fingerprint(spark, {n: inputs.path_of(n) for n in FEATURE_INPUTS}, FEATURE_VERSION, inputs.fmt)
 
 
 def stored_feature_table(spark: SparkSession, inputs: ClaimInputs, reuse: bool = True) -> DataFrame:

@@ -64,14 +64,15 @@ def count_by_provider_and_key_sql(key: str) -> str:
     return "WITH " + PREPARED_CLAIMS_SQL + "\n" + COUNT_BY_PROVIDER_AND_KEY_SQL_TEMPLATE.format(key=key)
 
 
-def _prepared(spark: SparkSession, folder: str) -> tuple[DataFrame, RunFolder]:
+def _prepared(spark: SparkSession, folder: str, columns: Sequence[str]) -> tuple[DataFrame, RunFolder]:
+    """The prepared claims with their ids and ``columns``; nothing else is written."""
     run = RunFolder(spark)
-    return prepared_claims(spark, ClaimInputs.in_folder(folder), run), run
+    return prepared_claims(spark, ClaimInputs.in_folder(folder), run, ["ClaimID", "Provider", *columns]), run
 
 
 def means_by_key(spark: SparkSession, folder: str, key: str) -> DataFrame:
     """``ClaimID, Provider, <key>`` and the nine ``<key>_Avg_<measure>`` per prepared row."""
-    prepared, run = _prepared(spark, folder)
+    prepared, run = _prepared(spark, folder, [key, *MEAN_MEASURES])
     agg, families = mean_aggregate(prepared, [key])
     rows = attach_families(prepared, agg, families, run.materialize, f"means_{key}")
     ids = ["ClaimID", "Provider"] + ([] if key == "Provider" else [key])
@@ -80,7 +81,7 @@ def means_by_key(spark: SparkSession, folder: str, key: str) -> DataFrame:
 
 def counts_by_keys(spark: SparkSession, folder: str, keys: Sequence[str]) -> DataFrame:
     """``ClaimID, Provider``, the extra key and ``ClmCount_<keys>`` per prepared row."""
-    prepared, run = _prepared(spark, folder)
+    prepared, run = _prepared(spark, folder, keys)
     agg, families = count_aggregate(prepared, [list(keys)])
     rows = attach_families(prepared, agg, families, run.materialize, "counts_" + "_".join(keys))
     ids = ["ClaimID", "Provider"] + [k for k in keys if k != "Provider"]

@@ -187,8 +187,8 @@ def claims_members(spark: SparkSession, folder: str) -> DataFrame:
 
 def claims_providers(spark: SparkSession, folder: str) -> DataFrame:
     """Prepared claim rows plus one empty row per listed provider without claims."""
-    prepared = prepared_claims(spark, ClaimInputs.in_folder(folder), RunFolder(spark))
-    return prepared.select("ClaimID", "BeneID", "Provider", "Admitted")
+    columns = ["ClaimID", "BeneID", "Provider", "Admitted"]
+    return prepared_claims(spark, ClaimInputs.in_folder(folder), RunFolder(spark), columns).select(*columns)
 
 
 def member_recode(spark: SparkSession, folder: str) -> DataFrame:

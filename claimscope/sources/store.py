@@ -20,6 +20,7 @@ import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _PACKAGE_FOLDER = "claimscope"
 
@@ -43,22 +44,26 @@ def child_folders(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
-def file_signature(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
-    """(relative name, length, modification time) of every file below ``path``."""
+def file_checksums(spark: SparkSession, path: str) -> list[str] | None:
+    """Checksums of the data files below ``path`` in order of their names, if the store keeps them."""
     p, fs = _hadoop_path(spark, path)
     if not fs.exists(p):
         raise FileNotFoundError(path)
-    root = fs.makeQualified(p).toString().rstrip("/")
-    status = fs.getFileStatus(p)
-    if not status.isDirectory():
-        return [("", int(status.getLen()), int(status.getModificationTime()))]
-    out = []
-    files = fs.listFiles(p, True)
+    found, files = {}, fs.listFiles(p, True)
     while files.hasNext():
-        f = files.next()
-        name = f.getPath().toString()[len(root):]
-        out.append((name, int(f.getLen()), int(f.getModificationTime())))
-    return sorted(out)
+        f = files.next().getPath()
+        if not f.getName().startswith(("_", ".")):
+            checksum = fs.getFileChecksum(f)
+            if checksum is None:
+                return None
+            found[f.toString()] = checksum.toString()
+    return [found[name] for name in sorted(found)]
+
+
+def content_signature(df: DataFrame) -> str:
+    """Row count and sum of row hashes: depends on every value and on repeats, not on the order of rows."""
+    row_hash = F.xxhash64(*df.columns).cast("decimal(38,0)")
+    return str(tuple(df.agg(F.count(F.lit(1)), F.sum(row_hash)).first()))
 
 
 def work_root(spark: SparkSession) -> str:
@@ -84,12 +89,20 @@ def work_root(spark: SparkSession) -> str:
     return posixpath.join(base.rstrip("/"), _PACKAGE_FOLDER)
 
 
-def fingerprint(spark: SparkSession, paths: dict[str, str], salt: str) -> str:
-    """Hash of the inputs' file names, sizes and modification times, plus ``salt``.
+def fingerprint(spark: SparkSession, paths: dict[str, str], salt: str, fmt: str = "parquet") -> str:
+    """Hash of what the inputs hold, plus ``salt``.
 
-    Reads file metadata only, never file contents.
+    Where the store keeps no checksums of its files, one distributed pass
+    hashes all rows (of CSV files: lines).
     """
-    doc = {name: file_signature(spark, path) for name, path in sorted(paths.items())}
+
+    def signature(path: str) -> str:
+        checksums = file_checksums(spark, path)
+        if checksums is not None:
+            return str(checksums)
+        return content_signature(spark.read.format("text" if fmt == "csv" else fmt).load(path))
+
+    doc = {name: signature(path) for name, path in sorted(paths.items())}
     doc["__salt__"] = salt
     return hashlib.sha256(json.dumps(doc, sort_keys=True).encode()).hexdigest()[:24]
 
@@ -136,7 +149,7 @@ class KeyedStore:
 
     def complete_attempt(self, key: str, marker: str = "_SUCCESS") -> str | None:
         folder = self.key_folder(key)
-        for name in child_folders(self.spark, folder):
+        for name in reversed(child_folders(self.spark, folder)):  # names begin with their time: newest first
             candidate = posixpath.join(folder, name)
             if path_exists(self.spark, posixpath.join(candidate, marker)):
                 return candidate

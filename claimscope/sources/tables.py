@@ -12,7 +12,7 @@ import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from claimscope.sources.schemas import (
     BENEFICIARY_SCHEMA,
@@ -35,12 +35,23 @@ TABLE_SCHEMAS: dict[str, StructType] = {
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
-    """Read one input with a fixed schema; ``fmt`` is ``parquet`` or ``csv``."""
-    reader = spark.read.schema(schema)
+    """Read one input with a fixed schema; ``fmt`` is ``parquet`` or ``csv``.
+
+    Columns of CSV files are found by their names in the header, in any order;
+    others are ignored and a missing one is an error, as is a second file with
+    another order.
+    """
     if fmt == "csv":
-        return reader.option("header", True).option("mode", "FAILFAST").csv(path)
+        reader = spark.read.option("header", True)
+        header = reader.csv(path).columns
+        missing = [f.name for f in schema if f.name not in header]
+        if missing:
+            raise ValueError(f"{path} has no column {', '.join(missing)}")
+        as_filed = StructType([schema[c] if c in schema.names else StructField(c, StringType()) for c in header])
+        reader = reader.schema(as_filed).option("enforceSchema", False).option("mode", "FAILFAST")
+        return reader.csv(path).select(*schema.names)
     if fmt == "parquet":
-        return reader.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     raise ValueError(f"unsupported input format: {fmt}")
 
 

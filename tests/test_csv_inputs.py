@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from claimscope.plans.features import build_feature_table
-from claimscope.sources.tables import TABLE_SCHEMAS, ClaimInputs
+from claimscope.sources.tables import TABLE_SCHEMAS, ClaimInputs, read_table
 
 
 def _write_csv_copies(spark, source: str, target: str) -> None:
@@ -43,3 +45,13 @@ def test_csv_codes_stay_text(spark, odd_folder, tmp_path):
     original = ClaimInputs.in_folder(odd_folder).read(spark, "inpatient_claims")
     cols = ["ClaimID", "ClmProcedureCode_1", "ClmDiagnosisCode_1", "ClmAdmitDiagnosisCode"]
     assert claims.select(*cols).exceptAll(original.select(*cols)).count() == 0
+
+
+def test_csv_columns_are_found_by_name(spark, tmp_path):
+    schema = TABLE_SCHEMAS["provider_labels"]
+    (tmp_path / "labels.csv").write_text("PotentialFraud,extra,Provider\nYes,1,PRV1\n")
+    table = read_table(spark, str(tmp_path / "labels.csv"), schema, "csv")
+    assert table.select("Provider", "PotentialFraud").collect() == [("PRV1", "Yes")]
+    (tmp_path / "short.csv").write_text("Provider\nPRV1\n")
+    with pytest.raises(ValueError, match="PotentialFraud"):
+        read_table(spark, str(tmp_path / "short.csv"), schema, "csv")

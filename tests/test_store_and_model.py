@@ -26,7 +26,20 @@ def test_fingerprint_follows_the_inputs(spark, tmp_path):
     ia, ib = ClaimInputs.in_folder(a), ClaimInputs.in_folder(b)
     assert feature_key(spark, ia) == feature_key(spark, ia)
     assert feature_key(spark, ia) != feature_key(spark, ib)
-    assert fingerprint(spark, {"x": a}, "one") != fingerprint(spark, {"x": a}, "two")
+    table = {"x": ia.inpatient}
+    assert fingerprint(spark, table, "one") != fingerprint(spark, table, "two")
+
+
+def test_fingerprint_follows_values_not_file_names(spark, tmp_path):
+    def key(name, rows):
+        path = str(tmp_path / name)
+        spark.createDataFrame(rows, "a string, b long").coalesce(1).write.parquet(path)
+        return fingerprint(spark, {"x": path}, "")
+
+    first = key("first", [("u", 1), ("v", 2)])
+    assert key("same_rows", [("v", 2), ("u", 1)]) == first
+    assert key("other_value", [("u", 1), ("v", 3)]) != first
+    assert key("repeated_row", [("u", 1), ("v", 2), ("v", 2)]) != first
 
 
 def test_unfinished_store_is_not_reused(spark, tmp_path):
@@ -98,22 +111,15 @@ def test_rollup_counts_every_flag_row(spark, small_folder):
     assert rollup.select("Provider_ID").distinct().count() == rollup.count()
 
 
-def test_review_queue_is_the_top_of_the_rollup(spark, small_folder):
-    rollup = scoring.provider_flag_rollup(spark, small_folder).toPandas()
-    labels = spark.read.parquet(f"{small_folder}/provider_labels.parquet").toPandas()
-    length = 7
-    queue = scoring.review_queue(
-        scoring.provider_flag_rollup(spark, small_folder),
-        spark.read.parquet(f"{small_folder}/provider_labels.parquet"),
-        length,
-    ).toPandas()
-    # Brute force: sort the whole rollup on the driver and take the first rows.
-    want = rollup.sort_values(
-        ["flag_share", "n_flagged", "n_rows", "Provider_ID"], ascending=[False, False, False, True]
-    ).head(length)
-    known = dict(zip(labels["Provider"], labels["PotentialFraud"]))
-    assert list(queue["review_rank"]) == list(range(1, len(want) + 1))
-    got = queue.sort_values("review_rank")
-    assert list(got["Provider_ID"]) == list(want["Provider_ID"])
-    assert list(got["n_rows"]) == list(want["n_rows"])
-    assert [known.get(p) for p in want["Provider_ID"]] == [None if v is None or v != v else v for v in got["PotentialFraud"]]
+def test_review_queue_tells_fully_flagged_providers_apart(spark):
+    scored = spark.createDataFrame(
+        [("P1", 0.25, 1), ("P1", 0.75, 1), ("P2", 0.9, 1), ("P3", 0.001, 0), ("P3", 0.019, 1)],
+        "Provider string, probability double, prediction int",
+    )
+    labels = spark.createDataFrame([("P2", "Yes"), ("P9", "No")], "Provider string, PotentialFraud string")
+    queue = {r["Provider_ID"]: r for r in scoring.review_queue(scored, labels).collect()}
+    assert sorted(queue) == ["P1", "P2", "P3"]
+    assert [queue[p]["flag_share"] for p in ("P1", "P2", "P3")] == [1.0, 1.0, 0.5]
+    assert [round(queue[p]["mean_probability"], 6) for p in ("P1", "P2", "P3")] == [0.5, 0.9, 0.01]
+    assert [queue[p]["PotentialFraud"] for p in ("P1", "P2", "P3")] == [None, "Yes", None]
+    assert (queue["P3"]["n_rows"], queue["P3"]["n_flagged"]) == (2, 1)
