@@ -111,10 +111,10 @@ def fit_log_ratios(samples: DataFrame) -> list[float]:
 
 def labelled_samples(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
     """(value, random): words of at most ``documents`` documents, and digests of their texts as random strings."""
-    chosen = docs.filter(F.length(text_col) > 0).select(
-        F.xxhash64(F.col(id_col)).alias("_order"), F.col(text_col).alias("_text")
-    )
-    chosen = chosen.orderBy("_order").limit(documents)
+    # Ids alone are sorted; the texts of the few chosen are looked up.
+    ids = docs.filter(F.length(text_col) > 0).select(F.col(id_col).alias("_id"))
+    ids = ids.orderBy(F.xxhash64("_id"), "_id").limit(documents)
+    chosen = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(F.broadcast(ids), "_id")
     digest = F.sha2("_text", 512)
     random = F.array(digest, F.base64(F.unhex(digest)), F.upper(F.base64(F.unhex(digest))))
     words = F.regexp_extract_all("_text", F.lit("[A-Za-z]{6,}"), F.lit(0))
