@@ -128,7 +128,7 @@ def _examples(chosen: np.ndarray, groups: Sequence[Sequence[str]]):
                 features, offsets = text_features(texts.slice(a, b - a))
                 lists += [f[used[f]] for f in np.split(features, offsets[1:-1])]
             yield pa.record_batch(
-                [pa.array(labels, pa.int32()), pa.array(flags, pa.bool_()), pa.array(lists, pa.list_(pa.int64()))],
+                [pa.array(labels, pa.int32()), pa.array(flags, pa.bool_()), pa.array([f.astype(np.int32) for f in lists], pa.list_(pa.int32()))],
                 names=["toxic", "swapped", "features"],
             )
 
@@ -144,7 +144,7 @@ def fit_weights(
     loss, but ``fairness`` times the squared difference of the two scores.
     """
     sizes = np.fromiter(map(len, lists), np.int64, len(lists))
-    names, columns = np.unique(np.concatenate([*lists, np.zeros(0, np.int64)]).astype(np.int64), return_inverse=True)
+    names, columns = np.unique(np.concatenate([*lists, np.zeros(0, np.int32)]), return_inverse=True)
     rows = np.repeat(np.arange(len(lists)), sizes)
     copies = np.flatnonzero(swapped)
     real = ~swapped
@@ -197,7 +197,7 @@ def fit_toxicity(
     chi_squared = (a - expected) ** 2 / np.maximum(spread, 1e-9)
     features = counts["feature"].to_numpy()[chi_squared >= LEAST_CHI_SQUARED]
 
-    rows = sample.mapInArrow(_examples(features, identity_terms), "toxic int, swapped boolean, features array<long>").toArrow()
+    rows = sample.mapInArrow(_examples(features, identity_terms), "toxic int, swapped boolean, features array<int>").toArrow()
     if not rows.num_rows:
         return ToxicityModel(np.zeros(1 << FEATURE_BITS, np.float32), 0.0)
     lists = rows["features"].combine_chunks()
