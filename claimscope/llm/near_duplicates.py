@@ -103,11 +103,14 @@ def _regions(nodes: DataFrame, run: RunFolder) -> tuple[DataFrame, DataFrame | N
         active = active.withColumn("region", _prefix(depth))
         sizes = active.groupBy("region").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
         sizes = run.materialize(sizes, f"region_sizes_{level}")
-        members = run.materialize(join_checked(active, sizes, "region", "inner"), f"members_{level}")
+        # Signatures are long and every text is in all trees, so they stay out of this shuffle.
+        members = join_checked(active.select("region", "node", "tree"), sizes, "region", "inner")
+        members = run.materialize(members, f"members_{level}")
         found.append(members.filter(F.col("n") <= MOST_IN_REGION).select("region", "node"))
         dense = members.filter(F.col("n") > MOST_IN_REGION)
         if dense.isEmpty():
             break
+        dense = run.materialize(dense.join(nodes.hint("merge"), "node"), f"dense_{level}")
         if level == 0:
             large = dense.select("region", "node", "n")
         if level == 0 or last:
