@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimscope.llm.exact_duplicates import exact_duplicates
-from claimscope.llm.language import UNDETERMINED, fit_language_filter, identify_languages
+from claimscope.llm.language import GRAM, UNDETERMINED, fit_language_filter, identify_languages
 from claimscope.llm.mixing import mixed_documents
 from claimscope.llm.near_duplicates import near_duplicates
 from claimscope.llm.packing import pack_examples
@@ -26,9 +26,13 @@ LEAST_COVERAGE = 0.1
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without letters and those in no language that the labelled documents show."""
+    """Drop documents without letters and those in no language that the labelled documents show.
+
+    A text shorter than an n-gram has none to be known or not, so letters are enough.
+    """
     found = identify_languages(docs.withColumn("_text", F.col("text")), fit_language_filter(docs), "_text")
-    known = (F.col("lang_pred") != UNDETERMINED) & (F.col("coverage") >= LEAST_COVERAGE)
+    covered = (F.col("coverage") >= LEAST_COVERAGE) | (F.length("_text") < GRAM)
+    known = (F.col("lang_pred") != UNDETERMINED) & covered
     return found.filter(known).select(*docs.columns)
 
 

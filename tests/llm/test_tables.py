@@ -66,6 +66,8 @@ def test_pipeline_keeps_one_of_each_text(spark, tmp_path):
     rows = [(i, f"{sentence} {i} " * (1 + i % 3) + f"and {i} again {i * i}", "en", "web", 1) for i in range(30)]
     rows += [(100 + i, rows[i][1], "en", None, 1) for i in range(10)]
     rows += [(200, None, "en", "web", 0), (201, "", None, "web", 0), (202, "123", "en", "web", 3)]
+    short = {300: "Re.", 301: "A", 302: "é"}
+    rows += [(i, text, None, "web", len(text)) for i, text in short.items()]
     schema = "doc_id long, text string, lang string, source string, n_chars long"
     docs = spark.createDataFrame(rows, schema)
     docs.write.parquet(str(tmp_path / "documents.parquet"))
@@ -74,5 +76,5 @@ def test_pipeline_keeps_one_of_each_text(spark, tmp_path):
         kept = stage(spark, kept, str(tmp_path))
         assert kept.columns == docs.columns, name
     ids = {r["doc_id"] for r in kept.select("doc_id").collect()}
-    assert ids and ids <= set(range(30))
+    assert set(short) < ids <= set(short) | set(range(30))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() > 0
