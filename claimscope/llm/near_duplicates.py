@@ -42,12 +42,12 @@ _FACTORS = mix(np.arange(1, VALUES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def _sketches(words: int):
-    """Task function: rows (doc_id, text) to (doc_id, n_shingles, set_key, signature)."""
+    """Task function: rows (node, doc_id, text) to (node, doc_id, n_shingles, set_key, signature)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b in slices(batch.column(1)):
-                hashes, offsets = shingle_hashes(batch.column(1).slice(a, b - a), words)
+            for a, b in slices(batch.column(2)):
+                hashes, offsets = shingle_hashes(batch.column(2).slice(a, b - a), words)
                 sizes = np.diff(offsets)
                 filled = np.flatnonzero(sizes)
                 signatures = np.zeros((b - a, VALUES), dtype="<u4")
@@ -58,11 +58,12 @@ def _sketches(words: int):
                 yield pa.record_batch(
                     [
                         batch.column(0).slice(a, b - a),
+                        batch.column(1).slice(a, b - a),
                         pa.array(sizes.astype(np.int64)),
                         pa.array(keys, pa.binary()),
                         pa.array([s.tobytes() for s in signatures], pa.binary()),
                     ],
-                    names=["doc_id", "n_shingles", "set_key", "signature"],
+                    names=["node", "doc_id", "n_shingles", "set_key", "signature"],
                 )
 
     return run
@@ -225,17 +226,25 @@ def near_duplicates(
     smallest id that links lead to.  Case of A-Z does not matter.  A text with
     fewer words is one shingle; a text without words, or null, has none and is
     linked with nothing.  Of rows that repeat an id the texts are compared under
-    that id.  Ids must be integers; other columns are ignored.
+    that id.  Rows without an id are compared like all others, but give their
+    component no name and are not kept; a component in which no row has an id is
+    null, and all its rows are kept.  Ids must be integers; other columns are
+    ignored.
     """
     run = RunFolder(docs.sparkSession)
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    schema = "doc_id long, n_shingles long, set_key binary, signature binary"
-    sketches = run.materialize(texts.mapInArrow(_sketches(words), schema), "sketches")
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    # A hash of the text stands in for a missing id.
+    rows = rows.select(F.coalesce("doc_id", F.xxhash64("text")).alias("node"), "doc_id", "text")
+    schema = "node long, doc_id long, n_shingles long, set_key binary, signature binary"
+    sketches = run.materialize(rows.mapInArrow(_sketches(words), schema), "sketches")
+    # Copies without an id share their stand-in, and one of them is enough to compare.
+    nameless = rows.filter("doc_id IS NULL").groupBy("node").agg(F.first("text").alias("text"))
+    texts = rows.filter("doc_id IS NOT NULL").select("node", "text").unionByName(run.materialize(nameless, "nameless"))
     nodes = (
         sketches.filter("n_shingles > 0")
         .groupBy("set_key")
-        .agg(F.min(F.struct("doc_id", "signature")).alias("_first"))
-        .select("set_key", F.col("_first.doc_id").alias("node"), F.col("_first.signature").alias("signature"))
+        .agg(F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "node", "signature")).alias("_first"))
+        .select("set_key", "_first.*")
     )
     nodes = run.materialize(nodes, "nodes")
     regions, large = _regions(nodes.select("node", "signature"), run)
@@ -243,7 +252,7 @@ def near_duplicates(
     def links(compared: DataFrame, name: str) -> DataFrame:
         compared = run.materialize(compared, name)
         # Both sides grow with the corpus, so this is a merge join at every size.
-        wanted = texts.withColumnRenamed("doc_id", "node").join(compared.hint("merge"), "node")
+        wanted = texts.join(compared.hint("merge"), "node")
         together = wanted.select("region", "node", "known", "text").repartition("region").sortWithinPartitions("region")
         return run.materialize(together.mapInArrow(_links(words, percent), "a long, b long"), f"{name}_links")
 
@@ -251,10 +260,19 @@ def near_duplicates(
     components = connected_components(edges)
     if large is not None:
         components = connected_components(edges.unionByName(links(_open_pairs(large, components, run), "open_pairs")))
-    joined = nodes.join(components, "node", "left").select("set_key", F.coalesce("component", "node").alias("component_id"))
-    return sketches.join(joined, "set_key", "left").select(
+    joined = nodes.join(components, "node", "left").select(
+        "set_key", F.coalesce("component", "node").alias("component"), F.when(~F.col("nameless"), F.col("node")).alias("name")
+    )
+    joined = run.materialize(joined, "components")
+    # Where a stand-in is the smallest node, the smallest id takes its place.
+    renamed = joined.groupBy("component").agg(F.min("name").alias("component_id")).filter("NOT component_id <=> component")
+    renamed = run.materialize(renamed.withColumn("renamed", F.lit(True)), "renamed")
+    named = join_checked(joined, renamed, "component", "left").select(
+        "set_key", F.when(F.col("renamed"), F.col("component_id")).otherwise(F.col("component")).alias("component_id")
+    )
+    return sketches.join(named, "set_key", "left").select(
         "doc_id",
         "n_shingles",
         F.coalesce("component_id", "doc_id").alias("component_id"),
-        (F.col("doc_id") == F.coalesce("component_id", "doc_id")).alias("kept"),
+        F.col("doc_id").eqNullSafe(F.coalesce("component_id", "doc_id")).alias("kept"),
     )

@@ -72,6 +72,24 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, most):
     assert all(r["kept"] == (i == r["component_id"]) for i, r in got.items())
 
 
+def test_near_duplicates_of_rows_without_an_id(spark):
+    texts = _altered_copies()
+    want = _components(texts, 4)
+    # The first rows of the groups lose their ids, the last group loses all.
+    nameless = {i for i in texts if i >= 6 and ((i - 6) % 12 < 4 or i >= 66)}
+    first = {}
+    for i, (_, component) in want.items():
+        if i not in nameless:
+            first[component] = min(i, first.get(component, i))
+    rows = [(None if i in nameless else i, t, str(i)) for i, t in texts.items()]
+    rows += [(None, texts[10], "10"), (None, texts[70], "70")]
+    found = near.near_duplicates(spark.createDataFrame(rows, DOCS), words=4).collect()
+    keys = [(i, *want[int(origin)]) for i, _, origin in rows]
+    keys = [(i, n, first.get(component), i == first.get(component)) for i, n, component in keys]
+    order = lambda row: tuple((v is None, v or 0) for v in row)
+    assert sorted(map(tuple, found), key=order) == sorted(keys, key=order)
+
+
 def test_sets_linked_through_others():
     numbers = [np.arange(a, a + 100, dtype=np.uint64) for a in (0, 20, 10, 500)]
     assert near.link_sets(numbers, 80).tolist() == [0, 0, 0, 3]
