@@ -3,8 +3,10 @@
 Three patterns find what secrets usually look like.  Random strings that no
 pattern knows are told from ordinary words and identifiers by two character
 Markov models, one fitted on random strings and one on words: a string is
-reported when it is far likelier under the first.  Only DataFrame functions
-take part; positions are code points, ends exclusive.
+reported when it is far likelier under the first.  In paths and names, words and
+random strings are joined by separators; there the stretches between separators
+that look most random are reported.  Only DataFrame functions take part;
+positions are code points, ends exclusive.
 """
 
 from __future__ import annotations
@@ -28,7 +30,10 @@ _ACCESS = "AKIA[A-Z0-9]{16,}"
 _HEX = "[0-9a-f]{24,}"
 
 # What the models judge, and the characters they know; the separators count for neither side.
-_CANDIDATE = "[A-Za-z0-9+/_=-]{16,}"
+_LEAST_RANDOM = 16
+_CANDIDATE = f"[A-Za-z0-9+/_=-]{{{_LEAST_RANDOM},}}"
+# Parts of a candidate, and what joins them; "=" at the end of a part is padding.
+_PART = "[A-Za-z0-9+]+(?:=+(?![A-Za-z0-9+=]))?|[/_=-]+"
 _ALPHABET = string.ascii_letters + string.digits + "+="
 
 # Documents whose words and digests the models are fitted on.
@@ -132,6 +137,48 @@ def _log_ratio(value: Column, ratios: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.length(value) - 1), F.lit(0.0), lambda total, at: total + pair(at))
 
 
+def _stretches(span: Column, ratios: Column, least: float) -> Column:
+    """Spans of the random strings in a candidate.
+
+    A running sum over its parts begins anew where it falls to 0, or by
+    ``least`` below its peak; a stretch reaches from such a beginning to the
+    peak.  Where no stretch is long enough, the candidate counts as a whole.
+    """
+    ends = "array<struct<begin:int,end:int>>"
+
+    def state(at: Column, total: Column, begin: Column, peak: Column, end: Column, found: Column) -> Column:
+        fields = {"at": at, "total": total, "begin": begin, "peak": peak, "end": end, "found": found}
+        return F.struct(*[c.alias(name) for name, c in fields.items()])
+
+    def found(s: Column) -> Column:
+        counts = (s["peak"] >= least) & (s["end"] - s["begin"] >= _LEAST_RANDOM)
+        new = F.array(F.struct(s["begin"].alias("begin"), s["end"].alias("end")))
+        return F.when(counts, F.concat(s["found"], new)).otherwise(s["found"])
+
+    def step(s: Column, part: Column) -> Column:
+        at, total = s["at"] + part["length"], s["total"] + part["ratio"]
+        anew = state(at, F.lit(0.0), at, F.lit(0.0), at, found(s))
+        higher = state(at, total, s["begin"], total, at, s["found"])
+        lower = state(at, total, s["begin"], s["peak"], s["end"], s["found"])
+        return F.when((total <= 0) | (total <= s["peak"] - least), anew).when(total > s["peak"], higher).otherwise(lower)
+
+    def scored(part: Column) -> Column:
+        ratio = F.when(part.rlike("^[A-Za-z0-9+]."), _log_ratio(part, ratios)).otherwise(F.lit(0.0))
+        return F.struct(F.length(part).alias("length"), ratio.alias("ratio"))
+
+    def shown(begin: Column, end: Column) -> Column:
+        value = F.substring(span["value"], begin + 1, end - begin)
+        first = span["start"] + begin
+        return F.struct(first.alias("start"), span["kind"].alias("kind"), (span["start"] + end).alias("end"), value.alias("value"))
+
+    parts = F.transform(F.regexp_extract_all(span["value"], F.lit(_PART), F.lit(0)), scored)
+    zero = F.lit(0)
+    start = state(zero, F.lit(0.0), zero, F.lit(0.0), zero, F.array().cast(ends))
+    inside = F.transform(F.aggregate(parts, start, step, found), lambda s: shown(s["begin"], s["end"]))
+    whole = F.filter(F.array(span), lambda s: _log_ratio(s["value"], ratios) >= least)
+    return F.flatten(F.transform(F.array(inside), lambda some: F.when(F.size(some) > 0, some).otherwise(whole)))
+
+
 def _joined(spans: Column) -> Column:
     names = F.array(*[F.lit(k) for k in KINDS])
     show = lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))
@@ -164,8 +211,7 @@ def find_secrets(
         found = _with_spans(found, out, pattern, kind)
     ratios = F.from_json(F.lit(json.dumps(log_ratios)), "array<double>")
     apart = lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-    likely = lambda s: _log_ratio(s["value"], ratios) >= least_log_ratio
-    added = F.filter(F.filter("_random", likely), apart)
+    added = F.filter(F.flatten(F.transform("_random", lambda s: _stretches(s, ratios, least_log_ratio))), apart)
     found = found.select("doc_id", F.array_sort(F.concat("_assign", "_access", "_hex")).alias("base"), "_random")
     found = found.select("doc_id", "base", F.array_sort(F.concat("base", added)).alias("spans"))
     return found.select("*", _joined(F.col("base")).alias("base_spans"), _joined(F.col("spans")).alias("all_spans"))
