@@ -32,9 +32,11 @@ VALUES = 64
 TREES = 16
 
 # Lengths of the common prefixes that make a region, tried in turn while it has too many texts.
-# At a similarity of 0.8, two texts share the first 4 values in some tree with probability 0.9998.
 DEPTHS = (4, 6, 9, 14, 24, VALUES)
 
+# Linked texts share the first prefix in some tree with at least this probability.
+LEAST_FOUND = 0.999
+
 # Texts with different shingle sets that one region may have.
 MOST_IN_REGION = 2048
 
@@ -69,6 +71,14 @@ def _sketches(words: int):
     return run
 
 
+def prefix_depths(percent: int) -> tuple[int, ...]:
+    """DEPTHS, beginning with a shorter one where texts that share ``percent`` percent need it."""
+    for first in range(DEPTHS[0], 0, -1):
+        if 1 - (1 - (percent / 100) ** first) ** TREES >= LEAST_FOUND:
+            return first, *(depth for depth in DEPTHS if depth > first)
+    raise ValueError(f"{TREES} trees miss too many texts that share only {percent} percent")
+
+
 def _prefix(depth: int) -> Column:
     """A hash of the first ``depth`` values of the signature in the order of the row's tree."""
     begin = F.col("tree") * F.lit(4 * VALUES // TREES) + 1
@@ -90,7 +100,7 @@ def _in_pieces(dense: DataFrame, next_prefix: Column) -> DataFrame:
     return dealt.unionByName(pivots).select(F.xxhash64("region", "_piece").alias("region"), "node")
 
 
-def _regions(nodes: DataFrame, run: RunFolder) -> tuple[DataFrame, DataFrame | None]:
+def _regions(nodes: DataFrame, depths: tuple[int, ...], run: RunFolder) -> tuple[DataFrame, DataFrame | None]:
     """(region, node): the texts to compare with each other, each set of texts once.
 
     The second table has the members of regions that were too large at the
@@ -99,8 +109,8 @@ def _regions(nodes: DataFrame, run: RunFolder) -> tuple[DataFrame, DataFrame | N
     trees = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
     active = nodes.select("node", "signature", trees)
     found, large = [], None
-    for level, depth in enumerate(DEPTHS):
-        last = depth == DEPTHS[-1]
+    for level, depth in enumerate(depths):
+        last = depth == depths[-1]
         active = active.withColumn("region", _prefix(depth))
         sizes = active.groupBy("region").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
         sizes = run.materialize(sizes, f"region_sizes_{level}")
@@ -115,7 +125,7 @@ def _regions(nodes: DataFrame, run: RunFolder) -> tuple[DataFrame, DataFrame | N
         if level == 0:
             large = dense.select("region", "node", "n")
         if level == 0 or last:
-            found.append(_in_pieces(dense, _prefix(DEPTHS[min(level + 1, len(DEPTHS) - 1)])))
+            found.append(_in_pieces(dense, _prefix(depths[min(level + 1, len(depths) - 1)])))
         active = dense.select("node", "signature", "tree")
     together = found[0]
     for more in found[1:]:
@@ -229,8 +239,9 @@ def near_duplicates(
     that id.  Rows without an id are compared like all others, but give their
     component no name and are not kept; a component in which no row has an id is
     null, and all its rows are kept.  Ids must be integers; other columns are
-    ignored.
+    ignored.  A ``percent`` so low that links would be missed is an error.
     """
+    depths = prefix_depths(percent)
     run = RunFolder(docs.sparkSession)
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     # A hash of the text stands in for a missing id.
@@ -247,7 +258,7 @@ def near_duplicates(
         .select("set_key", "_first.*")
     )
     nodes = run.materialize(nodes, "nodes")
-    regions, large = _regions(nodes.select("node", "signature"), run)
+    regions, large = _regions(nodes.select("node", "signature"), depths, run)
 
     def links(compared: DataFrame, name: str) -> DataFrame:
         compared = run.materialize(compared, name)

@@ -90,6 +90,17 @@ def test_near_duplicates_of_rows_without_an_id(spark):
     assert sorted(map(tuple, found), key=order) == sorted(keys, key=order)
 
 
+def test_near_duplicates_that_share_half(spark):
+    # Texts 2i and 2i + 1 share 42 of 78 words.
+    texts = [" ".join(f"w{i}x{k}" for k in range(a, a + 60)) for i in range(60) for a in (0, 18)]
+    docs = spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], DOCS)
+    found = near.near_duplicates(docs, words=1, percent=50).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {i: i - i % 2 for i in range(120)}
+    assert near.prefix_depths(80) == near.DEPTHS
+    with pytest.raises(ValueError, match="20 percent"):
+        near.near_duplicates(docs, percent=20)
+
+
 def test_sets_linked_through_others():
     numbers = [np.arange(a, a + 100, dtype=np.uint64) for a in (0, 20, 10, 500)]
     assert near.link_sets(numbers, 80).tolist() == [0, 0, 0, 3]
