@@ -9,6 +9,7 @@ so a lost executor never repeats more than one stage.
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,21 +37,31 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     return found.filter(known).select(*docs.columns)
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents but for those dropped, whose number grows with the corpus: a merge join at every size."""
-    return docs.join(dropped.select("doc_id").hint("merge"), "doc_id", "left_anti").select(*docs.columns)
+def _one_of_each(docs: DataFrame, find: Callable[[DataFrame], DataFrame], group: str) -> DataFrame:
+    """Keep the row with the smallest id of each group that ``find`` forms of numbered rows; rows without an id come last.
+
+    Ids may be missing or repeated, so rows are told apart by a number, stored
+    so that it stays the same.  ``find`` returns it as doc_id, and names the
+    group in column ``group``.
+    """
+    run = RunFolder(docs.sparkSession)
+    rows = run.materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    groups = find(rows).select(F.col("doc_id").alias("_row"), F.col(group).alias("_group"))
+    # All sides grow with the corpus, so these are merge joins at every size.
+    ids = groups.join(rows.select("_row", "doc_id").hint("merge"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    kept = run.materialize(ids.groupBy("_group").agg(first.alias("_first")).select("_first._row"), "kept")
+    return rows.join(kept.hint("merge"), "_row", "left_semi").select(*docs.columns)
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each text."""
-    found = RunFolder(spark).materialize(exact_duplicates(docs), "exact_duplicates")
-    return _without(docs, found.filter(~F.col("kept")))
+    return _one_of_each(docs, lambda rows: exact_duplicates(rows, id_col="_row"), "keep_id")
 
 
 def distinct_contents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    found = RunFolder(spark).materialize(near_duplicates(docs), "near_duplicates")
-    return _without(docs, found.filter(~F.col("kept")))
+    return _one_of_each(docs, lambda rows: near_duplicates(rows, id_col="_row"), "component_id")
 
 
 def weighted_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

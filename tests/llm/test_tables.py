@@ -61,6 +61,19 @@ def test_targets_and_taken_words(spark):
     assert mixed_documents(docs).count() == mix.agg(F.sum("repeats")).first()[0]
 
 
+def test_deduplication_with_missing_and_repeated_ids(spark, tmp_path):
+    words = [" ".join(f"{name}{i}" for i in range(40)) for name in "abcde"]
+    rows = [(1, words[0]), (1, words[0]), (2, words[1]), (None, words[1]), (2, words[2]), (3, words[2])]
+    rows += [(None, words[3]), (None, words[3]), (4, words[4]), (None, words[4] + " more"), (5, words[4] + " more")]
+    want = {(1, words[0]), (2, words[1]), (2, words[2]), (None, words[3]), (4, words[4])}
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    distinct = corpus_pipeline.distinct_texts(spark, docs, str(tmp_path))
+    got = sorted(map(tuple, distinct.collect()), key=str)
+    assert got == sorted(want | {(5, words[4] + " more")}, key=str)
+    got = sorted(map(tuple, corpus_pipeline.distinct_contents(spark, docs, str(tmp_path)).collect()), key=str)
+    assert got == sorted(want, key=str)
+
+
 def test_pipeline_keeps_one_of_each_text(spark, tmp_path):
     sentence = "the cat and the dog were sleeping under that old tree when rain began to fall on number"
     rows = [(i, f"{sentence} {i} " * (1 + i % 3) + f"and {i} again {i * i}", "en", "web", 1) for i in range(30)]
