@@ -11,6 +11,8 @@ import posixpath
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimscope.llm.alignment import align_tokens
+from claimscope.llm.collocations import collocations
 from claimscope.llm.exact_duplicates import exact_duplicates
 from claimscope.llm.id_files import read_id_files, write_id_files
 from claimscope.llm.language import fit_language_filter, identify_languages
@@ -21,9 +23,19 @@ from claimscope.llm.secret_spans import count_kind, find_secrets, fit_log_ratios
 from claimscope.llm.token_ids import tokenizer_path
 from claimscope.llm.top_k_search import top_k
 from claimscope.llm.toxicity import fit_toxicity, score_toxicity
+from claimscope.llm.url_filter import UrlRule, fit_url_model, judge_urls, seed_urls
 from claimscope.llm.web_archive import assemble_captures, capture_id, read_records, write_captures
 from claimscope.sources.store import RunFolder
 
+# Sites that are allowed or blocked whatever the URL model says.
+SITE_RULES = (
+    UrlRule("allow", "com"),
+    UrlRule("block", "example.com", "/en/"),
+    UrlRule("allow", "www.example.com", "/en/"),
+    UrlRule("block", "net", "/es/"),
+    UrlRule("block", "net", "/fr/"),
+)
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(posixpath.join(folder, f"{name}.parquet"))
@@ -113,3 +125,21 @@ def document_id_files(spark: SparkSession, folder: str) -> DataFrame:
     path = RunFolder(spark).stage_path("token_ids")
     write_id_files(_table(spark, folder, "documents"), path, tokenizer_path(), end_id=2)
     return read_id_files(spark, path)
+
+
+def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of each language in all documents."""
+    return collocations(_table(spark, folder, "documents"), top=2000)
+
+
+def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page by its URL."""
+    pages = _table(spark, folder, "pages").select("page_id", "url")
+    judged = judge_urls(pages, fit_url_model(seed_urls(spark)), SITE_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers lie against each other in every document."""
+    paths = tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model")
+    return align_tokens(_table(spark, folder, "documents"), *paths)[0]

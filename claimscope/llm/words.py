@@ -76,10 +76,13 @@ def slices(texts: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[tuple[int
         at = to
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of every word, and for each text the index of its first word (plus the total)."""
+def word_spans(data: np.ndarray, offsets: np.ndarray, space: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of every word, and for each text the index of its first word (plus the total).
+
+    ``space`` tells for each of the 256 byte values whether it separates words.
+    """
     inner = np.zeros(len(data) + 1, dtype=bool)
-    np.logical_not(_SPACE[data], out=inner[:-1])
+    np.logical_not(space[data], out=inner[:-1])
     begins = inner.copy()
     begins[1:] &= ~inner[:-1]
     ends = np.zeros(len(data) + 1, dtype=bool)
