@@ -28,9 +28,9 @@ LEAST_COUNT = 100
 # Texts without a language count as this one.
 NO_LANGUAGE = "und"
 
-# Bits of the filter that tells frequent words, and bits that it has for each word.
+# Bits of the filter that tells frequent pairs of words, and bits that it has for each pair.
 FILTER_BITS = 1 << 26
-BITS_A_WORD = 3
+BITS_A_PAIR = 3
 
 # Edges with the same first words (as many as this) are counted in one task, and spread over so many buckets.
 SHARED_WORDS = 3
@@ -45,7 +45,7 @@ _LOWER[ord("A") : ord("Z") + 1] += 32
 
 
 class _Words:
-    """The words of a batch of texts as arrays: where they are, their piece, their language, and a hash of word and language."""
+    """The words of a batch of texts as arrays: where they are, their piece, their language, and hashes of neighbours."""
 
     def __init__(self, langs: pa.Array, texts: pa.Array):
         self.data, offsets = text_bytes(texts)
@@ -57,7 +57,10 @@ class _Words:
         self.names, self.lang = coded.dictionary, coded.indices.to_numpy()[rows]
         data, offsets = text_bytes(self.names)
         salts = word_hashes(np.append(data, np.uint8(0)), offsets[:-1], offsets[1:])
-        self.hashes = mix(word_hashes(self.data, self.starts, self.ends) ^ salts[self.lang])
+        hashes = mix(word_hashes(self.data, self.starts, self.ends) ^ salts[self.lang])
+        # Of each word with its successor, where the same piece has one.
+        self.pairs = mix(hashes[:-1] * np.uint64(3) + hashes[1:])
+        self.linked = np.diff(self.pieces) == 0
 
     def counted(self, values: pa.Array, name: str, lang: np.ndarray) -> Iterator[pa.RecordBatch]:
         """How often each value occurs in each language."""
@@ -66,21 +69,23 @@ class _Words:
         yield from counts.select(["lang", name, "count_all"]).rename_columns(["lang", name, "n"]).to_batches()
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Task function: rows (lang, text) to rows (lang, word, n), words as hashes."""
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Task function: rows (lang, text) to rows (lang, pair, n), pairs as hashes; null stands for all words."""
     for batch in batches:
         for a, b in slices(batch.column(1)):
             words = _Words(*(c.slice(a, b - a) for c in batch.columns))
-            yield from words.counted(pa.array(words.hashes.view(np.int64)), "word", words.lang)
+            pairs = pa.array(words.pairs[words.linked].view(np.int64))
+            yield from words.counted(pairs, "pair", words.lang[:-1][words.linked])
+            yield from words.counted(pa.nulls(len(words.lang), pa.int64()), "pair", words.lang)
 
 
 def _filter_bits(hashes: np.ndarray) -> list[np.ndarray]:
-    """The bits that stand for each word in the filter."""
-    return [((hashes >> np.uint64(19 * i)) % np.uint64(FILTER_BITS)).astype(np.int64) for i in range(BITS_A_WORD)]
+    """The bits that stand for each pair in the filter."""
+    return [((hashes >> np.uint64(19 * i)) % np.uint64(FILTER_BITS)).astype(np.int64) for i in range(BITS_A_PAIR)]
 
 
 def _filter_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Task function: rows (word) to the parts of the filter that they set, (place, bits)."""
+    """Task function: rows (pair) to the parts of the filter that they set, (place, bits)."""
     for batch in batches:
         bits = np.unique(np.concatenate(_filter_bits(batch.column(0).to_numpy().view(np.uint64))))
         places, first = np.unique(bits >> 6, return_index=True)
@@ -89,48 +94,46 @@ def _filter_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.record_batch([pa.array(places), pa.array(parts.view(np.int64))], names=["place", "bits"])
 
 
-def frequent_word_filter(words: DataFrame) -> np.ndarray:
-    """A Bloom filter of fixed size over the column word."""
-    parts = words.select("word").mapInArrow(_filter_parts, "place long, bits long")
+def pair_filter(pairs: DataFrame) -> np.ndarray:
+    """A Bloom filter of fixed size over the column pair."""
+    parts = pairs.select("pair").mapInArrow(_filter_parts, "place long, bits long")
     parts = parts.groupBy("place").agg(F.bit_or("bits").alias("bits")).toArrow()  # at most FILTER_BITS / 64 rows
     out = np.zeros(FILTER_BITS // 64, dtype=np.int64)
     out[parts["place"].to_numpy()] = parts["bits"].to_numpy()
     return out.view(np.uint8)
 
 
-def _edges(frequent_words, longest: int):
+def _edges(frequent_pairs, longest: int):
     """Task function: rows (lang, text) to rows (lang, phrase, n).
 
-    From each frequent word on, the phrase takes as many words as it may have,
-    up to the end of its piece or the next rare word: no phrase with a rare word
+    From each word on, the phrase takes as many words as it may have, up to the
+    end of its piece or the next rare pair of words: no phrase with a rare pair
     occurs often enough, so the graph does without them.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = frequent_words.value
+        bits = frequent_pairs.value
         for batch in batches:
             for a, b in slices(batch.column(1)):
                 words = _Words(*(c.slice(a, b - a) for c in batch.columns))
-                known = [(bits[at >> 3] >> (at & 7)) & 1 for at in _filter_bits(words.hashes)]
-                at = np.flatnonzero(np.bitwise_and.reduce(known))
-                if not len(at):
+                if not len(words.starts):
                     continue
-                # A run ends before a rare word and at the end of a piece.
-                run_ends = np.flatnonzero(np.append((np.diff(at) > 1) | (np.diff(words.pieces[at]) > 0), True))
-                place = np.arange(len(at))
+                known = np.bitwise_and.reduce([(bits[at >> 3] >> (at & 7)) & 1 for at in _filter_bits(words.pairs)])
+                run_ends = np.flatnonzero(np.append(~words.linked | (known == 0), True))
+                place = np.arange(len(words.starts))
                 last = np.minimum(place + longest - 1, run_ends[np.searchsorted(run_ends, place)])
-                # The frequent words end to end in lower case, each with a space behind it.
-                sizes = (words.ends - words.starts)[at] + 1
+                # The words end to end in lower case, each with a space behind it.
+                sizes = words.ends - words.starts + 1
                 to = np.cumsum(sizes)
-                source = np.arange(to[-1]) + np.repeat(words.starts[at] - to + sizes, sizes)
+                source = np.arange(to[-1]) + np.repeat(words.starts - to + sizes, sizes)
                 text = _LOWER[words.data[np.minimum(source, len(words.data) - 1)]]
                 text[to - 1] = 0x20
                 begins = to - sizes
                 lengths = to[last] - 1 - begins
                 offsets = np.concatenate([[0], np.cumsum(lengths)])
                 letters = text[np.arange(offsets[-1]) + np.repeat(begins - offsets[:-1], lengths)]
-                phrases = pa.StringArray.from_buffers(len(at), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(letters))
-                yield from words.counted(phrases, "phrase", words.lang[at])
+                phrases = pa.StringArray.from_buffers(len(place), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(letters))
+                yield from words.counted(phrases, "phrase", words.lang)
 
     return run
 
@@ -142,10 +145,11 @@ def _first(phrase: str, words: str) -> Column:
 
 def count_phrases(texts: DataFrame, longest: int, least: int, run: RunFolder) -> tuple[DataFrame, DataFrame]:
     """(lang, phrase, words, n) of all phrases that occur at least ``least`` times, and (lang, n) of all words."""
-    words = texts.mapInArrow(_count_words, "lang string, word long, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
-    words = run.materialize(words, "words")
-    shared = texts.sparkSession.sparkContext.broadcast(frequent_word_filter(words.filter(F.col("n") >= least)))
-
+    # Tasks send counts, so a common pair is a few rows, and counting once more before the shuffle gains little.
+    pairs = texts.mapInArrow(_count_pairs, "lang string, pair long, n long").repartition("lang", "pair")
+    pairs = pairs.groupBy("lang", "pair").agg(F.sum("n").alias("n"))
+    pairs = run.materialize(pairs.filter(F.col("pair").isNull() | (F.col("n") >= least)), "pairs")
+    shared = texts.sparkSession.sparkContext.broadcast(pair_filter(pairs.filter("pair is not null")))
     edges = texts.mapInArrow(_edges(shared, longest), "lang string, phrase string, n long")
     bucket = F.pmod(F.xxhash64("lang", _first("phrase", str(SHARED_WORDS))), F.lit(BUCKETS)).cast("int")
     edges = edges.withColumn("bucket", bucket).repartition("bucket")
@@ -157,7 +161,7 @@ def count_phrases(texts: DataFrame, longest: int, least: int, run: RunFolder) ->
     # Longer phrases are complete within their bucket; the flow of shorter ones comes from many.
     nodes = nodes.filter((F.col("words") < SHARED_WORDS) | (F.col("n") >= least))
     nodes = nodes.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
-    return run.materialize(nodes, "phrases"), words.groupBy("lang").agg(F.sum("n").alias("n"))
+    return run.materialize(nodes, "phrases"), pairs.filter("pair is null").select("lang", "n")
 
 
 def _open_phrases(phrases: DataFrame) -> DataFrame:
