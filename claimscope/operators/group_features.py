@@ -123,19 +123,25 @@ def grouped_aggregate(rows: DataFrame, key_sets: Sequence[Sequence[str]], aggs:
     )
 
 
+def mean_families(keys: Sequence[str] = MEAN_KEYS, measures: Sequence[str] = MEAN_MEASURES) -> list[Family]:
+    return [Family((k,), {m: mean_column(k, m) for m in measures}) for k in keys]
+
+
+def count_families(key_sets: Sequence[Sequence[str]] = COUNT_KEY_SETS) -> list[Family]:
+    return [Family(tuple(ks), {"_n": count_column(ks)}) for ks in key_sets]
+
+
 def mean_aggregate(rows: DataFrame, keys: Sequence[str] = MEAN_KEYS, measures: Sequence[str] = MEAN_MEASURES):
     """Per-key means of every measure; returns (aggregate, families)."""
     aggs = [F.avg(F.col(m)).alias(m) for m in measures]
     agg = grouped_aggregate(rows, [[k] for k in keys], aggs)
-    fams = [Family((k,), {m: mean_column(k, m) for m in measures}) for k in keys]
-    return agg, fams
+    return agg, mean_families(keys, measures)
 
 
 def count_aggregate(rows: DataFrame, key_sets: Sequence[Sequence[str]] = COUNT_KEY_SETS, counted: str = COUNTED):
     """Per-key-set count of non-null ``counted``; returns (aggregate, families)."""
     agg = grouped_aggregate(rows, key_sets, [F.count(F.col(counted)).alias("_n")])
-    fams = [Family(tuple(ks), {"_n": count_column(ks)}) for ks in key_sets]
-    return agg, fams
+    return agg, count_families(key_sets)
 
 
 def _set_sizes(agg: DataFrame, key_columns: Sequence[str]) -> dict[int, tuple[int, int]]:

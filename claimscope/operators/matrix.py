@@ -42,7 +42,10 @@ FEATURE_COLUMNS = [*BASE_FEATURES, *MEAN_COLUMNS, *COUNT_COLUMNS, *DIAGNOSIS_ENC
 
 
 def feature_table(
-    rows: DataFrame, features: Sequence[str] = FEATURE_COLUMNS, sources: Mapping[str, Column] | None = None
+    rows: DataFrame,
+    features: Sequence[str] = FEATURE_COLUMNS,
+    sources: Mapping[str, Column] | None = None,
+    ids: Sequence[str] = ID_COLUMNS,
 ) -> DataFrame:
     """Ids plus features as doubles, a missing (null or NaN) value filled with 0.
 
@@ -55,7 +58,7 @@ def feature_table(
         return given.get(c, F.col(c)).cast("double")
 
     filled = [F.coalesce(F.nanvl(value(c), F.lit(None).cast("double")), F.lit(0.0)).alias(c) for c in features]
-    return rows.select(*ID_COLUMNS, *filled)
+    return rows.select(*ids, *filled)
 
 
 def scaling_stats(features: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS) -> list[tuple[float, float]]:

@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 
 _PACKAGE_FOLDER = "claimscope"
 
+# Signatures of the contents that this process has read, by the files that held them.
+_signatures: dict[tuple, str] = {}
+
 
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -66,6 +69,16 @@ def content_signature(df: DataFrame) -> str:
     return str(tuple(df.agg(F.count(F.lit(1)), F.sum(row_hash)).first()))
 
 
+def listed_files(spark: SparkSession, path: str) -> tuple[tuple[str, int, int], ...]:
+    """Name, length and time of change of every file below ``path``."""
+    p, fs = _hadoop_path(spark, path)
+    found, files = [], fs.listFiles(p, True)
+    while files.hasNext():
+        f = files.next()
+        found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return tuple(sorted(found))
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for this library's writes, from the session's settings.
 
@@ -93,14 +106,18 @@ def fingerprint(spark: SparkSession, paths: dict[str, str], salt: str, fmt: str
     """Hash of what the inputs hold, plus ``salt``.
 
     Where the store keeps no checksums of its files, one distributed pass
-    hashes all rows (of CSV files: lines).
+    hashes all rows (of CSV files: lines).  A process does that once, unless a
+    file's length or time of change differs.
     """
 
     def signature(path: str) -> str:
         checksums = file_checksums(spark, path)
         if checksums is not None:
             return str(checksums)
-        return content_signature(spark.read.format("text" if fmt == "csv" else fmt).load(path))
+        files = listed_files(spark, path)
+        if files not in _signatures:
+            _signatures[files] = content_signature(spark.read.format("text" if fmt == "csv" else fmt).load(path))
+        return _signatures[files]
 
     doc = {name: signature(path) for name, path in sorted(paths.items())}
     doc["__salt__"] = salt

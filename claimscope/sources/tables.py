@@ -59,6 +59,17 @@ def table_path(folder: str, name: str, fmt: str = "parquet") -> str:
     return os.path.join(folder, f"{name}.{fmt}")
 
 
+@dataclass(frozen=True)
+class ClaimTables:
+    """The job's inputs as tables that are already there, such as parts of a batch; a table not given is empty."""
+
+    tables: dict[str, DataFrame]
+
+    def read(self, spark: SparkSession, name: str) -> DataFrame:
+        given = self.tables.get(name)
+        return spark.createDataFrame([], TABLE_SCHEMAS[name]) if given is None else given
+
+
 @dataclass(frozen=True)
 class ClaimInputs:
     """Locations of the job's inputs; any of them may be absent for a step."""
