@@ -4,11 +4,14 @@ Each dimension of a block of vectors is a list of (vector, component) in order
 of the component.  A query reads the lists from their best ends in steps.  What
 it has read of a vector, plus the best that unread components can still add,
 bounds the vector's score from above; plus the least they can add, from below.
-Reading stops when no vector outside the best k can reach them; the scores of
-those still in question are then completed.
-
-Queries meet vectors in blocks, and each pair of blocks passes on at most k
-vectors for each query.
+Reading stops when no vector outside the best k can reach them, or when it
+excludes too little to be worth it, as with vectors that spread evenly over many
+dimensions.  The scores of all vectors still in question are then completed in
+one matrix product.
+
+Queries meet vectors in blocks.  A task remembers how good the k-th best vector of
+each query was, so later blocks have to beat that, and each pair of blocks passes
+on at most k vectors for each query.
 """
 
 from __future__ import annotations
@@ -27,13 +30,18 @@ BLOCK_QUERIES = 1024
 # Shares of the lists after which the bounds are compared.
 STEPS = (0.1, 0.25, 0.5)
 
+# Reading goes on while a step leaves at most this share of the vectors in question.  Where the
+# first queries of a block end above it, the others of the block don't read the lists.
+WORTH_READING = 0.5
+TRIAL_QUERIES = 8
+
 
 def integer_vectors(vectors: DataFrame, id_col: str, vector_col: str, scale: int) -> DataFrame:
     """(vec_id, vec): floor(scale * x) of every component; vectors with null or non-finite ones are left out."""
     x = F.col(vector_col)
     bad = F.exists(x, lambda c: c.isNull() | F.isnan(c) | (F.abs(c) == float("inf")))
     whole = F.transform(x, lambda c: F.floor(c.cast("double") * scale).cast("long"))
-    return vectors.filter(x.isNotNull() & ~bad).select(F.col(id_col).cast("long").alias("vec_id"), whole.alias("vec"))
+    return vectors.filter(F.col(id_col).isNotNull() & x.isNotNull() & ~bad).select(F.col(id_col).cast("long").alias("vec_id"), whole.alias("vec"))
 
 
 def _blocks(most: int):
@@ -88,26 +96,44 @@ class SortedLists:
             parts.append((self.order[dims, own].ravel(), values[:, own].ravel(), *ends))
         return tuple(np.concatenate(p) for p in zip(*parts, strict=True))
 
-    def best(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the k best vectors but the query's own, best first, ties by id."""
-        n = len(self.ids)
-        others = self.ids != query_id
-        k = min(k, int(np.count_nonzero(others)))
-        if not k:
-            return self.ids[:0], self.ids[:0]
-        candidates = np.flatnonzero(others)
+    def in_question(self, query: np.ndarray, others: np.ndarray, k: int, bar: float) -> np.ndarray:
+        """The vectors among ``others`` (a mask) that may be among a query's k best and reach ``bar``."""
+        n, left = len(self.ids), others
         for share in STEPS if query.any() else ():
             depth = max(1, int(n * share))
             rows, gained, most, least = self._read(query, depth)
             upper = most.sum() / depth + np.bincount(rows, gained - most, n)
             lower = least.sum() / depth + np.bincount(rows, gained - least, n)
-            bar = np.partition(lower[others], -k)[-k]
-            candidates = np.flatnonzero(others & (upper >= bar - 1e-9 * abs(bar)))
-            if len(candidates) <= max(4 * k, n // 50):
+            bar = max(bar, np.partition(lower[others], -k)[-k])
+            left = others & (upper >= bar - 1e-9 * abs(bar))
+            count = np.count_nonzero(left)
+            if count <= max(4 * k, n // 50) or count > WORTH_READING * n:
                 break
-        scores = self.matrix[candidates] @ query
-        top = np.lexsort((self.ids[candidates], -scores))[:k]
-        return self.ids[candidates[top]], scores[top]
+        return left
+
+    def best(self, query_ids: np.ndarray, queries: np.ndarray, k: int, bars: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each query, ids and scores of its k best vectors but its own, best first, ties by id.
+
+        Vectors below the query's entry of ``bars`` are left out; it rises to the score of the k-th best.
+        """
+        # Sums of whole numbers below 2**53 are exact in floating point, where products are far faster.
+        largest = float(np.abs(self.matrix).max(initial=0)) * float(np.abs(queries).max(initial=0)) * self.matrix.shape[1]
+        exact = np.float64 if largest < 2**53 else np.int64
+        matrix, columns = self.matrix.astype(exact), queries.T.astype(exact)
+        scores, useful = matrix @ columns, 0
+        for at, (query_id, query) in enumerate(zip(query_ids.tolist(), queries, strict=True)):
+            left = self.ids != query_id
+            own = min(k, int(np.count_nonzero(left)))
+            if own and (at < TRIAL_QUERIES or useful):
+                left = self.in_question(query, left, own, bars[at])
+                useful += np.count_nonzero(left) <= WORTH_READING * len(left)
+            rows = np.flatnonzero(left & (scores[:, at] >= bars[at]))
+            if len(rows) > k:
+                rows = rows[scores[rows, at] >= np.partition(scores[rows, at], -k)[-k]]
+            top = rows[np.lexsort((self.ids[rows], -scores[rows, at]))[:k]]
+            if len(top) == k and exact is np.float64:
+                bars[at] = max(bars[at], scores[top[-1], at])
+            yield self.ids[top], scores[top, at].astype(np.int64)
 
 
 def _search(k: int):
@@ -115,6 +141,7 @@ def _search(k: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: tuple[bytes, SortedLists] | None = None
+        bars: dict[bytes, np.ndarray] = {}  # by block of queries
         for batch in batches:
             for row in batch.to_pylist():
                 dims = row["dims"]
@@ -123,7 +150,8 @@ def _search(k: int):
                     known = row["ids"], SortedLists(ids, np.frombuffer(row["matrix"], "<i8").reshape(len(ids), dims))
                 queries = np.frombuffer(row["query_ids"], "<i8")
                 vectors = np.frombuffer(row["queries"], "<i8").reshape(len(queries), dims)
-                found = [known[1].best(i, v, k) for i, v in zip(queries.tolist(), vectors, strict=True)]
+                own_bars = bars.setdefault(row["query_ids"], np.full(len(queries), -np.inf))
+                found = list(known[1].best(queries, vectors, k, own_bars))
                 yield pa.record_batch(
                     [
                         pa.array(np.repeat(queries, [len(ids) for ids, _ in found])),
@@ -148,8 +176,9 @@ def top_k(
 
     Vectors become integers, floor(scale * x), and the score is their inner
     product.  A query never finds rows with its own id.  Ties go to the smaller
-    id; fewer than k vectors are all returned.  Null vectors and those with a
-    null, infinite or NaN component take no part, as queries or otherwise, and
+    id; fewer than k vectors are all returned.  Rows without an id, null vectors
+    and those with a null, infinite or NaN component take no part, as queries or
+    otherwise, and
     a query meets only vectors of its own length.  Of query rows that repeat an
     id one is used; repeated vectors are found each.  Other columns are ignored.
     """

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from claimscope.llm.mixing import mix_sources, mixed_documents
-from claimscope.llm.top_k_search import top_k
+from claimscope.llm.top_k_search import SortedLists, top_k
 from claimscope.llm.web_archive import assemble_captures, capture_id, read_records, write_captures
 
 
@@ -31,7 +31,7 @@ def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = [(i, v.tolist()) for i, v in enumerate(np.round(rng.normal(size=(400, 6)), 1))]
     vectors += [(1000 + i, vectors[i][1]) for i in range(20)]  # ties
-    odd = [(2000, None), (2001, [1.0, None, 0.0, 0.0, 0.0, 0.0]), (2002, [float("nan")] * 6), (2003, [0.0] * 6), (2004, [1.0])]
+    odd = [(2000, None), (2001, [1.0, None, 0.0, 0.0, 0.0, 0.0]), (2002, [float("nan")] * 6), (2003, [0.0] * 6), (2004, [1.0]), (None, [9.0] * 6), (2005, [])]
     table = spark.createDataFrame(vectors + odd, "vec_id long, embedding array<double>")
     got = {(r["query_id"], r["rank"]): (r["vec_id"], r["score"]) for r in top_k(table, table.filter("vec_id % 50 = 0 or vec_id > 2002"), 5).collect()}
     known = vectors + [odd[3]]
@@ -44,6 +44,27 @@ def test_top_k_equals_brute_force(spark):
     assert got == want
 
 
+def test_blocks_of_vectors_that_lists_tell_apart():
+    rng = np.random.default_rng(3)
+    ids, matrix = np.arange(900), rng.integers(-9, 9, size=(900, 4))
+    matrix[:40] *= 100  # few long vectors, which the lists show first
+    lists, queries = SortedLists(ids, matrix), matrix[:60]
+    for scale in (1, 2**30):  # beyond exact floating-point sums as well
+        bars = np.full(60, -np.inf)
+        for query, (found, scores) in enumerate(lists.best(ids[:60], queries * scale, 5, bars)):
+            want = matrix @ queries[query]
+            order = [i for i in np.lexsort((ids, -want)) if i != query][:5]
+            assert found.tolist() == order and scores.tolist() == (want[order] * scale).tolist()
+        # Once seen, the k-th best scores keep out all that is worse.
+        assert all(len(found) <= 5 and (scores >= bar).all() for (found, scores), bar in zip(lists.best(ids[:60], queries * scale, 5, bars), bars.copy()))
+    assert np.count_nonzero(lists.in_question(queries[0], ids != 0, 5, -np.inf)) < 100
+
+
+def test_top_k_of_no_vectors(spark):
+    none = spark.createDataFrame([], "vec_id long, embedding array<double>")
+    assert top_k(none, none, 5).count() == 0
+
+
 def test_targets_and_taken_words(spark):
     rows = [(i, "w " * (1 + i % 7), f"s{i % 4}" if i % 5 else None) for i in range(3000)] + [(9000, None, "tiny"), (9001, "one two", "tiny")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
