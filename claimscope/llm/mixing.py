@@ -179,7 +179,9 @@ def mixed_documents(
     Only the plan, one row per source, is joined to the documents.
     """
     _, plan = mixing_plan(docs, id_col, text_col, source_col, weights, most_repeats)
-    keyed = docs.withColumn("_key", F.struct(F.col(source_col).alias("source")))
+    # The documents' own columns travel in one struct, so none can clash with the plan's.
+    key = F.struct(F.col(source_col).alias("source"))
+    keyed = docs.select(F.struct(*docs.columns).alias("_doc"), F.col(id_col).alias("_id"), key.alias("_key"))
     taken = join_checked(keyed, plan.drop("source_size", "target"), "_key", "inner")
-    copies = F.explode(F.array_repeat(F.lit(True), _repeats(_hash(id_col), most_repeats).cast("int")))
-    return taken.withColumn("_copy", copies).select(*docs.columns)
+    copies = F.explode(F.array_repeat(F.lit(True), _repeats(_hash("_id"), most_repeats).cast("int")))
+    return taken.select("_doc", copies).select("_doc.*")

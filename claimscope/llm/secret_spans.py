@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import math
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,25 +43,65 @@ SAMPLE_DOCUMENTS = 2_000
 # Natural logarithm of how much likelier a string must be under the model of random strings.
 LEAST_LOG_RATIO = 12.0
 
+# Spans gathered at once.
+_BLOCK = 256
+
 _SPANS = "array<struct<start:bigint,kind:int,end:bigint,value:string>>"
 
 
-def _spans(text: Column, matches: Column, kind: int) -> Column:
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _scan(items: Column, first: Column, advance: Callable, shown: Callable) -> Column:
+    """The spans that ``shown(at, item)`` gives, nulls left out, where ``advance(at, item)`` moves ``at`` on.
+
+    Spans are gathered in blocks: adding each to one long list would copy the list every time.
+    """
+    none = F.array().cast(_SPANS)
+
+    def step(state: Column, item: Column) -> Column:
+        found = _let(shown(state["at"], item), lambda s: F.when(s.isNotNull(), F.concat(state["found"], F.array(s))).otherwise(state["found"]))
+        return F.struct(advance(state["at"], item).alias("at"), found.alias("found"))
+
+    def blocks(items: Column) -> Column:
+        def block(state: Column, begin: Column) -> Column:
+            start = F.struct(state["at"].alias("at"), none.alias("found"))
+            own = F.aggregate(F.slice(items, begin, _BLOCK), start, step)
+            return _let(own, lambda o: F.struct(o["at"].alias("at"), F.concat(state["blocks"], F.array(o["found"])).alias("blocks")))
+
+        start = F.struct(first.cast("bigint").alias("at"), F.array().cast(f"array<{_SPANS}>").alias("blocks"))
+        begins = F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(_BLOCK))
+        return F.flatten(F.aggregate(begins, start, block, lambda state: state["blocks"]))
+
+    return _let(items, blocks)
+
+
+def _spans(gaps: Column, matches: Column, kind: int) -> Column:
     """Spans of all ``matches`` (structs of the matched string, its value, and whether it counts).
 
-    ``text`` holds the lengths of what lies between the matches.
+    ``gaps`` holds the lengths of what lies between the matches.
     """
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(_SPANS).alias("found"))
+    length = lambda piece: F.coalesce(F.length(piece["match"]["all"]), F.lit(0))
+
+    def shown(at: Column, piece: Column) -> Column:
+        begin = at + piece["gap"]
+        span = [begin.alias("start"), F.lit(kind).alias("kind"), (begin + length(piece)).alias("end"), piece["match"]["value"].alias("value")]
+        return F.when(piece["match"]["counts"], F.struct(*span))
 
-    def step(state: Column, piece: Column) -> Column:
-        begin = state["at"] + piece["gap"]
-        end = begin + F.coalesce(F.length(piece["match"]["all"]), F.lit(0))
-        span = F.struct(begin.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), piece["match"]["value"].alias("value"))
-        found = F.when(piece["match"]["counts"], F.concat(state["found"], F.array(span))).otherwise(state["found"])
-        return F.struct(end.alias("at"), found.alias("found"))
+    pieces = F.zip_with(gaps, matches, lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
+    return _scan(pieces, F.lit(0), lambda at, piece: at + piece["gap"] + length(piece), shown)
 
-    pieces = F.zip_with(text, matches, lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
-    return F.aggregate(pieces, start, step, lambda state: state["found"])
+
+def _without_touching(spans: Column) -> Column:
+    """Sorted spans without the models' own that touch one of a pattern: one look from either side."""
+    own = lambda s: s["kind"] == KINDS.index("random")
+    reached = lambda at, s: F.when(own(s), at).otherwise(F.greatest(at, s["end"]))
+    left = _scan(spans, F.lit(0), reached, lambda at, s: F.when(~own(s) | (at <= s["start"]), s))
+    next_begin = lambda at, s: F.when(own(s), at).otherwise(F.least(at, s["start"]))
+    right = _scan(F.reverse(left), F.lit((1 << 63) - 1), next_begin, lambda at, s: F.when(~own(s) | (at >= s["end"]), s))
+    return F.reverse(right)
 
 
 def _with_spans(df: DataFrame, out: str, pattern: str, kind: str) -> DataFrame:
@@ -131,10 +172,16 @@ def labelled_samples(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def _log_ratio(value: Column, ratios: Column) -> Column:
+    """The sum over all neighbouring characters of a string, in time linear in its length."""
     n = len(_ALPHABET) + 1
-    code = lambda at: F.instr(F.lit(_ALPHABET), F.substring(value, at, F.lit(1)))
-    pair = lambda at: F.get(ratios, code(at) * n + code(at + 1))
-    return F.aggregate(F.sequence(F.lit(1), F.length(value) - 1), F.lit(0.0), lambda total, at: total + pair(at))
+    codes = F.transform(F.split(value, ""), lambda c: F.instr(F.lit(_ALPHABET), c))
+
+    def total(codes: Column) -> Column:
+        following = F.slice(codes, F.lit(2), F.size(codes))
+        pairs = F.zip_with(codes, following, lambda a, b: F.coalesce(F.get(ratios, a * n + b), F.lit(0.0)))
+        return F.aggregate(pairs, F.lit(0.0), lambda total, ratio: total + ratio)
+
+    return _let(codes, total)
 
 
 def _stretches(span: Column, ratios: Column, least: float) -> Column:
@@ -210,10 +257,10 @@ def find_secrets(
     ):
         found = _with_spans(found, out, pattern, kind)
     ratios = F.from_json(F.lit(json.dumps(log_ratios)), "array<double>")
-    apart = lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-    added = F.filter(F.flatten(F.transform("_random", lambda s: _stretches(s, ratios, least_log_ratio))), apart)
-    found = found.select("doc_id", F.array_sort(F.concat("_assign", "_access", "_hex")).alias("base"), "_random")
-    found = found.select("doc_id", "base", F.array_sort(F.concat("base", added)).alias("spans"))
+    added = F.flatten(F.transform("_random", lambda s: _stretches(s, ratios, least_log_ratio)))
+    found = found.select("doc_id", F.array_sort(F.concat("_assign", "_access", "_hex")).alias("base"), added.alias("_added"))
+    spans = F.when(F.size("_added") > 0, _without_touching(F.array_sort(F.concat("base", "_added"))))
+    found = found.select("doc_id", "base", F.coalesce(spans, F.col("base")).alias("spans"))
     return found.select("*", _joined(F.col("base")).alias("base_spans"), _joined(F.col("spans")).alias("all_spans"))
 
 

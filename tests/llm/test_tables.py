@@ -104,11 +104,15 @@ def test_pipeline_keeps_one_of_each_text(spark, tmp_path):
     rows += [(i, text, None, "web", len(text)) for i, text in short.items()]
     schema = "doc_id long, text string, lang string, source string, n_chars long"
     docs = spark.createDataFrame(rows, schema)
+    own = {name: F.lit(7.5) for name in ("score", "lang_pred", "coverage", "_row", "_copy", "_key", "_doc", "_found")}
+    docs = docs.withColumns(own)
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     kept = docs
-    for name, stage in corpus_pipeline.STAGES[:3]:
+    for name, stage in corpus_pipeline.STAGES[:4]:
         kept = stage(spark, kept, str(tmp_path))
         assert kept.columns == docs.columns, name
-    ids = {r["doc_id"] for r in kept.select("doc_id").collect()}
-    assert set(short) < ids <= set(short) | set(range(30))
+        assert kept.filter(" or ".join(f"{c} <> 7.5" for c in own)).count() == 0
+        if name == "near deduplication":
+            ids = {r["doc_id"] for r in kept.select("doc_id").collect()}
+            assert set(short) < ids <= set(short) | set(range(30))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() > 0
