@@ -31,37 +31,48 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
     A text shorter than an n-gram has none to be known or not, so letters are enough.
     """
-    found = identify_languages(docs.withColumn("_text", F.col("text")), fit_language_filter(docs), "_text")
+    # The documents' own columns travel in one struct, so the operator's don't replace any.
+    packed = docs.select(F.struct(*docs.columns).alias("_doc"), F.col("text").alias("_text"))
+    found = identify_languages(packed, fit_language_filter(docs), "_text")
     covered = (F.col("coverage") >= LEAST_COVERAGE) | (F.length("_text") < GRAM)
     known = (F.col("lang_pred") != UNDETERMINED) & covered
-    return found.filter(known).select(*docs.columns)
+    return found.filter(known).select("_doc.*")
 
 
-def _one_of_each(docs: DataFrame, find: Callable[[DataFrame], DataFrame], group: str) -> DataFrame:
+def _unused(name: str, columns: list[str]) -> str:
+    """``name``, or a longer one if a column has it."""
+    taken = {c.lower() for c in columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def _one_of_each(docs: DataFrame, find: Callable[[DataFrame, str], DataFrame], group: str) -> DataFrame:
     """Keep the row with the smallest id of each group that ``find`` forms of numbered rows; rows without an id come last.
 
     Ids may be missing or repeated, so rows are told apart by a number, stored
-    so that it stays the same.  ``find`` returns it as doc_id, and names the
-    group in column ``group``.
+    so that it stays the same.  ``find`` gets the name of the number's column,
+    returns the number as doc_id, and names the group in column ``group``.
     """
     run = RunFolder(docs.sparkSession)
-    rows = run.materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
-    groups = find(rows).select(F.col("doc_id").alias("_row"), F.col(group).alias("_group"))
+    row = _unused("_row", docs.columns)
+    rows = run.materialize(docs.withColumn(row, F.monotonically_increasing_id()), "rows")
+    groups = find(rows, row).select(F.col("doc_id").alias(row), F.col(group).alias("_group"))
     # All sides grow with the corpus, so these are merge joins at every size.
-    ids = groups.join(rows.select("_row", "doc_id").hint("merge"), "_row")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
-    kept = run.materialize(ids.groupBy("_group").agg(first.alias("_first")).select("_first._row"), "kept")
-    return rows.join(kept.hint("merge"), "_row", "left_semi").select(*docs.columns)
+    ids = groups.join(rows.select(row, "doc_id").hint("merge"), row)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row))
+    kept = run.materialize(ids.groupBy("_group").agg(first.alias("_first")).select(f"_first.{row}"), "kept")
+    return rows.join(kept.hint("merge"), row, "left_semi").select(*docs.columns)
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each text."""
-    return _one_of_each(docs, lambda rows: exact_duplicates(rows, id_col="_row"), "keep_id")
+    return _one_of_each(docs, lambda rows, row: exact_duplicates(rows, id_col=row), "keep_id")
 
 
 def distinct_contents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return _one_of_each(docs, lambda rows: near_duplicates(rows, id_col="_row"), "component_id")
+    return _one_of_each(docs, lambda rows, row: near_duplicates(rows, id_col=row), "component_id")
 
 
 def weighted_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
