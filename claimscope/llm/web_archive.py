@@ -3,7 +3,8 @@
 A capture has three records: the request, the response (or, where another
 capture has the same payload, a revisit that refers to it) and metadata.  The
 request and the metadata name the response in WARC-Concurrent-To; reading joins
-the records of a capture through it and returns one nested row for each.
+the records of a capture through such links, whichever record holds them, and
+returns one nested row for each.
 
 Archives are written and read by Spark's text files, so any store will do.  They
 are compressed, and so read from beginning to end by one task each.
@@ -18,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimscope.llm.components import connected_components
 from claimscope.operators.joins import join_checked
 from claimscope.sources.store import RunFolder
 
@@ -28,16 +30,16 @@ VERSION = "WARC/1.1"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _LINE = "\r\n"
 
-_RECORD = "record_id string, record_type string, concurrent_to string, headers map<string,string>, http string, payload binary"
+_RECORD = "record_id string, record_type string, concurrent_to array<string>, headers map<string,string>, http string, payload binary"
 
 
-def _record_id(page_id: Column, role: str) -> Column:
-    return F.concat(F.lit("<urn:capture:"), page_id.cast("string"), F.lit(f":{role}>"))
+def _record_id(name: Column, role: str) -> Column:
+    return F.concat(F.lit("<urn:capture:"), name.cast("string"), F.lit(f":{role}>"))
 
 
 def capture_id(record_id: Column) -> Column:
-    """The page id in a record id of ``write_captures``."""
-    return F.regexp_extract(record_id, r"^<urn:capture:(-?\d+):", 1).try_cast("long")
+    """The page id in a record id of ``write_captures``; null for a page without one."""
+    return F.regexp_extract(record_id, r"^<urn:capture:(-?\d+)[:.]", 1).try_cast("long")
 
 
 def _record(fields: list[tuple[str, Column]], block: Column) -> Column:
@@ -63,26 +65,34 @@ def write_captures(
     with the largest id is a response and the others are revisits without
     payload.  Null html is an empty payload, a null url leaves out the record's
     WARC-Target-URI.  ``date`` is the time of capture of all pages.  Page ids
-    must be integers; of rows that repeat one, the first in the order of their
-    payload digest is read back.  Other columns are ignored.
+    must be integers.  Rows with a null or repeated id are captures of their own
+    too; nothing can refer to them by id, so their payloads are always written
+    in full.  Other columns are ignored.
     """
+    run = RunFolder(pages.sparkSession)
     page = pages.select(
         F.col(id_col).cast("long").alias("id"),
         F.regexp_replace(F.col(url_col), r"[\x00-\x20]", "%20").alias("url"),
         F.coalesce(F.col(html_col), F.lit("")).alias("html"),
     ).withColumns({"digest": F.sha1("html"), "bytes": F.octet_length("html")})
+    shared_ids = page.groupBy("id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1 AND id IS NOT NULL")
+    shared_ids = run.materialize(shared_ids.select("id", F.lit(True).alias("ambiguous")), "shared_ids")
+    page = join_checked(page, shared_ids, "id", "left").withColumn("ambiguous", F.coalesce("ambiguous", F.col("id").isNull()))
     # Digests alone travel to find repeats, counted within each task first.
     repeated = (
-        page.filter(F.col("bytes") >= least_revisit_bytes)
+        page.filter((F.col("bytes") >= least_revisit_bytes) & ~F.col("ambiguous"))
         .groupBy("digest", "bytes")
         .agg(F.max("id").alias("first_id"), F.count(F.lit(1)).alias("n"))
         .filter("n > 1")
         .drop("n")
     )
-    repeated = RunFolder(pages.sparkSession).materialize(repeated, "repeated_payloads")
+    repeated = run.materialize(repeated, "repeated_payloads")
     page = join_checked(page, repeated, ["digest", "bytes"], "left")
-    revisit = F.col("first_id").isNotNull() & (F.col("first_id") != F.col("id"))
-    response_id = _record_id(F.col("id"), "response")
+    # A row number tells apart the records of rows that their id does not.
+    number = F.concat(F.coalesce(F.col("id").cast("string"), F.lit("")), F.lit("."), F.monotonically_increasing_id().cast("string"))
+    page = page.withColumn("name", F.when(F.col("ambiguous"), number).otherwise(F.col("id").cast("string")))
+    revisit = F.col("first_id").isNotNull() & (F.col("first_id") != F.col("id")) & ~F.col("ambiguous")
+    response_id = _record_id(F.col("name"), "response")
     shared = [("WARC-Date", F.lit(date)), ("WARC-Target-URI", F.col("url"))]
     http = F.concat(
         F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
@@ -106,7 +116,7 @@ def write_captures(
     request = _record(
         [
             ("WARC-Type", F.lit("request")),
-            ("WARC-Record-ID", _record_id(F.col("id"), "request")),
+            ("WARC-Record-ID", _record_id(F.col("name"), "request")),
             *shared,
             ("WARC-Concurrent-To", response_id),
             ("Content-Type", F.lit("application/http; msgtype=request")),
@@ -117,7 +127,7 @@ def write_captures(
     metadata = _record(
         [
             ("WARC-Type", F.lit("metadata")),
-            ("WARC-Record-ID", _record_id(F.col("id"), "metadata")),
+            ("WARC-Record-ID", _record_id(F.col("name"), "metadata")),
             *shared,
             ("WARC-Concurrent-To", response_id),
             ("Content-Type", F.lit("application/warc-fields")),
@@ -129,10 +139,13 @@ def write_captures(
 
 
 def _parse(record: bytes, length: int, header: list[bytes]) -> tuple:
-    fields = {}
+    fields, concurrent = {}, []
     for line in header:
         name, _, value = line.partition(b":")
-        fields[name.strip().lower().decode("latin-1")] = value.strip().decode("utf-8", "replace")
+        name, value = name.strip().lower().decode("latin-1"), value.strip().decode("utf-8", "replace")
+        fields[name] = value
+        if name == "warc-concurrent-to":
+            concurrent.append(value)
     block = record[:length]
     http = None
     if fields.get("content-type", "").startswith("application/http"):
@@ -141,7 +154,7 @@ def _parse(record: bytes, length: int, header: list[bytes]) -> tuple:
     return (
         fields.get("warc-record-id"),
         fields.get("warc-type"),
-        fields.get("warc-concurrent-to"),
+        concurrent,
         list(fields.items()),
         http,
         block,
@@ -152,7 +165,7 @@ _ARROW = pa.schema(
     [
         ("record_id", pa.string()),
         ("record_type", pa.string()),
-        ("concurrent_to", pa.string()),
+        ("concurrent_to", pa.list_(pa.string())),
         ("headers", pa.map_(pa.string(), pa.string())),
         ("http", pa.string()),
         ("payload", pa.binary()),
@@ -199,28 +212,49 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """One row per WARC record: its id, type, the record it belongs to, headers, HTTP head and payload.
+    """One row per WARC record: its id, type, the records it is concurrent to, headers, HTTP head and payload.
 
-    Header names are in lower case.  The payload is the block without its HTTP
+    Header names are in lower case; of a repeated one, ``headers`` has the last value.  The payload is the block without its HTTP
     head.  A record that its file cuts off is left out.
     """
     lines = spark.read.option("lineSep", "\n").text(path)
     return lines.select(F.col("_metadata.file_path"), F.col("value").cast("binary")).mapInArrow(_records, _RECORD)
 
 
+def _joined_stars(records: DataFrame, run: RunFolder) -> DataFrame:
+    """(star, capture) of the stars that belong to a larger capture.
+
+    A star is named after the least record that its records name.  Most captures
+    are one star, whose centre names no record; only the links between stars are
+    searched for chains.
+    """
+    links = run.materialize(records.filter(F.size("concurrent_to") > 0).select("record_id", "concurrent_to"), "links")
+    links = links.withColumn("b", F.array_min("concurrent_to"))
+    several = links.select(F.explode("concurrent_to").alias("a"), "b").filter("a <> b")
+    named = links.select(F.explode("concurrent_to").alias("a")).distinct()
+    onward = join_checked(links.select(F.col("record_id").alias("a"), "b"), named, "a", "left_semi").filter("a <> b")
+    joined = run.materialize(several.unionByName(onward), "joined_stars")
+    return connected_components(joined).select(F.col("node").alias("star"), F.col("component").alias("capture"))
+
+
 def assemble_captures(records: DataFrame) -> DataFrame:
     """Join the records of each capture: one row (capture, response, request, metadata).
 
-    A record belongs to the one it names in WARC-Concurrent-To, or else to
-    itself.  ``response`` is a response or revisit record.  A capture without
-    one of the records has null there; of several in one role, the first by
-    payload digest and id is taken.  Records without an id are left out.
+    Records belong together if one names the other in WARC-Concurrent-To, also
+    over several steps and whichever of them does; a record without links is a
+    capture of its own.  ``capture`` is the id of one of the records named.
+    ``response`` is a response or revisit record.  A capture without one of the
+    records has null there; of several in one role, the first by payload digest
+    and id is taken.  Records without an id are left out.  ``records`` is
+    computed twice: for the links alone, and with the payloads.
     """
+    run = RunFolder(records.sparkSession)
+    records = records.filter(F.col("record_id").isNotNull())
+    stars = records.withColumn("star", F.coalesce(F.array_min("concurrent_to"), "record_id"))
+    joined = join_checked(stars, _joined_stars(records, run), "star", "left")
     part = F.struct("record_id", "record_type", "headers", "http", "payload")
     order = F.struct(F.element_at("headers", F.lit("warc-payload-digest")), "record_id")
     roles = {"response": ("response", "revisit"), "request": ("request",), "metadata": ("metadata",)}
-    return (
-        records.filter(F.col("record_id").isNotNull())
-        .groupBy(F.coalesce("concurrent_to", "record_id").alias("capture"))
-        .agg(*[F.min_by(part, F.when(F.col("record_type").isin(*types), order)).alias(role) for role, types in roles.items()])
+    return joined.groupBy(F.coalesce("capture", "star").alias("capture")).agg(
+        *[F.min_by(part, F.when(F.col("record_type").isin(*types), order)).alias(role) for role, types in roles.items()]
     )

@@ -27,6 +27,37 @@ def test_archives_round_trip(spark, tmp_path):
     assert all(r["request"]["http"].startswith("GET /") and r["metadata"] for r in rows)
 
 
+def test_every_page_is_read_back_whatever_its_id(spark, tmp_path):
+    long = "<p>same page</p>" * 80
+    pages = [(None, long), (None, long), (9, long), (9, long), (9, "short"), (9, "short"), (None, None), (3, long), (4, long)]
+    write_captures(spark.createDataFrame([(i, "u", h) for i, h in pages], "page_id long, url string, html string"), str(tmp_path / "a"))
+    rows = assemble_captures(read_records(spark, str(tmp_path / "a")))
+    refers = F.element_at("response.headers", F.lit("warc-refers-to"))
+    got = rows.select(capture_id(F.col("capture")), "response.record_type", capture_id(refers), F.octet_length("response.payload")).collect()
+    want = [(i, "response", None, len(html or "")) for i, html in pages if i != 3] + [(3, "revisit", 4, 0)]
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, want))
+    write_captures(spark.createDataFrame([], "page_id long, url string, html string"), str(tmp_path / "none"))
+    assert assemble_captures(read_records(spark, str(tmp_path / "none"))).count() == 0
+
+
+def test_records_are_joined_over_links_of_any_direction(spark, tmp_path):
+    def record(name: str, kind: str, *concurrent: str) -> str:
+        lines = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: {name}", *[f"WARC-Concurrent-To: {c}" for c in concurrent]]
+        return "\r\n".join([*lines, "Content-Length: 1", "", "x", "", ""])
+
+    records = [
+        record("m1", "metadata", "q1"), record("q1", "request", "p1"), record("p1", "response"),  # a chain
+        record("p2", "response", "m2", "q2"), record("m2", "metadata"), record("q2", "request"),  # the response names the others
+        record("q3", "request", "p3"), record("p3", "response", "q3"), record("m3", "metadata", "p3"),  # both ways
+        record("p4", "revisit"), record("q5", "request", "missing"), record("m5", "metadata", "missing"),
+    ]
+    (tmp_path / "a.warc").write_bytes("".join(records).encode())
+    rows = assemble_captures(read_records(spark, str(tmp_path))).collect()
+    got = {tuple(r[role] and r[role]["record_id"] for role in ("response", "request", "metadata")) for r in rows}
+    assert len(rows) == 5
+    assert got == {("p1", "q1", "m1"), ("p2", "q2", "m2"), ("p3", "q3", "m3"), ("p4", None, None), (None, "q5", "m5")}
+
+
 def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = [(i, v.tolist()) for i, v in enumerate(np.round(rng.normal(size=(400, 6)), 1))]
