@@ -104,7 +104,7 @@ def _blocks(vocabulary: str, end_id: int):
                     pa.array([shard], pa.int32()),
                     pa.array([block], pa.int64()),
                     pa.array([start], pa.int64()),
-                    pa.array([np.concatenate(held_docs)], pa.list_(pa.int64())),
+                    pa.ListArray.from_arrays([0, sum(map(len, held_docs))], pa.concat_arrays(held_docs)),
                     pa.array([np.concatenate(held_sizes)], pa.list_(pa.int32())),
                     pa.array([words.tobytes()], pa.binary()),
                 ],
@@ -112,7 +112,7 @@ def _blocks(vocabulary: str, end_id: int):
             )
 
         for batch in batches:
-            doc_ids = batch.column(0).to_numpy(zero_copy_only=False)
+            doc_ids = batch.column(0)
             for first, ids, offsets in encoder(vocabulary).encode_slices(batch.column(1)):
                 # The end id follows the ids of each document.
                 with_end = np.insert(ids, offsets[1:], end_id)
@@ -124,7 +124,7 @@ def _blocks(vocabulary: str, end_id: int):
                     before = ends[a - 1] if a else 0
                     b = min(len(sizes), int(np.searchsorted(ends, before + max(1, BLOCK_IDS - have))) + 1)
                     held_ids.append(with_end[before : ends[b - 1]])
-                    held_docs.append(doc_ids[first + a : first + b])
+                    held_docs.append(doc_ids.slice(first + a, b - a))
                     held_sizes.append(sizes[a:b])
                     if have + len(held_ids[-1]) >= BLOCK_IDS:
                         yield emit()
@@ -141,8 +141,8 @@ def write_id_files(docs: DataFrame, path: str, vocabulary: str, end_id: int, id_
     """Encode the texts and write their ids to ``path`` in ascending order of the document ids.
 
     Each document ends with ``end_id``; a null or empty text has that id only.
-    Repeated rows are written each time they occur.  Ids must be integers;
-    other columns are ignored.  An empty table gives files without blocks.
+    Repeated rows are written each time they occur.  Ids must be integers; rows
+    without one come first.  Other columns are ignored.  An empty table gives files without blocks.
     """
     ordered = docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string"))
     ordered = ordered.repartitionByRange(id_col).sortWithinPartitions(id_col)

@@ -1,14 +1,16 @@
 """Token ids of Arrow text columns, with each distinct word encoded once.
 
-The vocabulary used here belongs to a tokenizer that drops white space, never
-joins what it separates, and ignores case, so the ids of a text are those of its
-words, in order.  Words recur: a worker process keeps the ids of those it has
-seen, found by a 64-bit hash.  Only new words go through the tokenizers library.
+Some tokenizers drop white space, never join what it separates, and ignore case,
+so the ids of a text are those of its words, in order.  Words recur: a worker
+process keeps the ids of those it has seen, found by a 64-bit hash.  Only new
+words go through the tokenizers library.  With any other vocabulary file, whole
+texts do.
 """
 
 from __future__ import annotations
 
 import functools
+import json
 import os
 import re
 from array import array
@@ -23,6 +25,32 @@ from claimscope.llm.words import slices, text_bytes, word_hashes, word_spans
 # Distinct words a worker remembers; the memory is emptied when it is full.
 KNOWN_WORDS = 1_000_000
 
+# The steps before the vocabulary with which words can be encoded apart, as files of the tokenizers library state them.
+_WORD_STEPS = {
+    "normalizer": {
+        "type": "Sequence",
+        "normalizers": [
+            {"type": "NFC"},
+            {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+            {"type": "Lowercase"},
+        ],
+    },
+    "pre_tokenizer": {
+        "type": "Sequence",
+        "pretokenizers": [
+            {
+                "type": "Split",
+                "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+                "behavior": "Removed",
+                "invert": True,
+            },
+            {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+        ],
+    },
+}
+# What tells a text that may hold one of its special tokens.
+_SPECIAL = "<|"
+
 # Words that normalisation leaves as they are: lower-case, precomposed letters.  Punctuation after
 # them (but for an apostrophe, which may belong to letters) is a piece of its own.
 _LETTERS = re.compile(r"([a-zß-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)").fullmatch
@@ -43,6 +71,14 @@ def tokenizer_path(file_name: str = "word_bpe_49k.json", folder: str | None = No
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], file_name)
 
 
+def encodes_words_apart(path: str) -> bool:
+    """Whether a text's ids are those of its words with this vocabulary file."""
+    with open(path, encoding="utf-8") as file:
+        stated = json.load(file)
+    special = all(_SPECIAL in token["content"] for token in stated["added_tokens"])
+    return special and all(stated[step] == value for step, value in _WORD_STEPS.items())
+
+
 class TokenEncoder:
     """Encodes text columns with one vocabulary file of the tokenizers library."""
 
@@ -50,6 +86,10 @@ class TokenEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        # A file may ask for texts to be cut or filled up to some length.
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.by_words = encodes_words_apart(path)
         self.model = self.tokenizer.model
         self.marks = functools.lru_cache(10_000)(self.plain)
         self._forget()
@@ -97,8 +137,10 @@ class TokenEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the texts end to end, and the offsets of each text; null counts as empty."""
+        if not self.by_words:
+            return self._encode_some_plainly(texts, np.ones(len(texts), bool))
         # Special tokens are told apart by case: texts that may hold one are encoded as they are.
-        odd = pc.fill_null(pc.match_substring(texts, "<|"), False)
+        odd = pc.fill_null(pc.match_substring(texts, _SPECIAL), False)
         if pc.any(odd).as_py():
             return self._encode_some_plainly(texts, odd.to_numpy(zero_copy_only=False))
         data, offsets = text_bytes(texts)
@@ -132,7 +174,7 @@ class TokenEncoder:
         if not plain.all():
             ids, offsets = self.encode(texts.filter(pa.array(~plain)))
             rest = (ids[a:b] for a, b in zip(offsets[:-1], offsets[1:], strict=True))
-        parts = [self.plain(texts[i].as_py()) if p else next(rest) for i, p in enumerate(plain)]
+        parts = [self.plain(texts[i].as_py() or "") if p else next(rest) for i, p in enumerate(plain)]
         return np.concatenate([*parts, np.zeros(0, np.uint32)]), np.cumsum([0, *map(len, parts)])
 
     def encode_slices(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

@@ -14,6 +14,7 @@ from claimscope.llm.packing import Limits, pack_examples
 from claimscope.llm.token_ids import TokenEncoder, tokenizer_path
 
 ENCODER = TokenEncoder(tokenizer_path())
+CASED = TokenEncoder(tokenizer_path("byte_bpe_50k.json"))  # keeps case and white space
 TEXTS = [None, "", "It's. 'tis, a.b , c", "a\n\nb  Élan ça! É", "x<|endoftext|>y <|ENDOFTEXT|>", "İ K ß 12ab***", "word " * 5000]
 
 
@@ -25,6 +26,15 @@ def test_words_encoded_apart_equal_the_library(texts):
         assert ids[offsets[i] : offsets[i + 1]].tolist() == ENCODER.plain(text or "").tolist()
 
 
+@settings(max_examples=100, deadline=None)
+@given(st.lists(st.one_of(st.text(), st.text(alphabet="aBé.,'! \n"), st.none()), max_size=5))
+def test_other_vocabularies_encode_whole_texts(texts):
+    ids, offsets = CASED.encode(pa.array(texts, pa.string()))
+    for i, text in enumerate(texts):
+        want = CASED.tokenizer.encode(text or "", add_special_tokens=False).ids
+        assert ids[offsets[i] : offsets[i + 1]].tolist() == want
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.one_of(st.integers(0, 3), st.integers(0, 50_000), st.integers(0, 2**64 - 1)), max_size=300))
 def test_packed_words_round_trip(values):
@@ -44,6 +54,10 @@ def test_id_files_round_trip(spark, tmp_path):
         want.append((i, start, len(ids), zlib.crc32(ids.tobytes())))
         start += len(ids)
     assert sorted(map(tuple, read_id_files(spark, str(tmp_path / "ids")).collect())) == want
+    odd = spark.createDataFrame([(5, "a b"), (None, "c"), (5, "a b"), (None, None)], "doc_id long, text string")
+    write_id_files(odd, str(tmp_path / "odd"), tokenizer_path(), end_id=2)
+    got = sorted(read_id_files(spark, str(tmp_path / "odd")).collect(), key=lambda r: r["start"])
+    assert [r["doc_id"] for r in got] == [None, None, 5, 5] and sorted(r["n_tokens"] for r in got) == [1, 2, 3, 3]
     write_id_files(docs.limit(0), str(tmp_path / "none"), tokenizer_path(), end_id=2)
     assert read_id_files(spark, str(tmp_path / "none")).count() == 0
 
