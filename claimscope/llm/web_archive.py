@@ -177,7 +177,7 @@ _BATCH_ROWS, _BATCH_BYTES = 2000, 1 << 23
 
 
 def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Task function: lines (file, value) in file order to records; holds one record at a time."""
+    """Task function: lines (file number, value) in file order to records; holds one record at a time."""
     rows, held = [], 0
     file, header, block, have, length = None, None, [], 0, -1
 
@@ -218,7 +218,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     head.  A record that its file cuts off is left out.
     """
     lines = spark.read.option("lineSep", "\n").text(path)
-    return lines.select(F.col("_metadata.file_path"), F.col("value").cast("binary")).mapInArrow(_records, _RECORD)
+    # A number tells each line's file: paths are longer than most lines.
+    return lines.select(F.xxhash64("_metadata.file_path").alias("file"), F.col("value").cast("binary")).mapInArrow(_records, _RECORD)
 
 
 def _joined_stars(records: DataFrame, run: RunFolder) -> DataFrame:
@@ -228,8 +229,7 @@ def _joined_stars(records: DataFrame, run: RunFolder) -> DataFrame:
     are one star, whose centre names no record; only the links between stars are
     searched for chains.
     """
-    links = run.materialize(records.filter(F.size("concurrent_to") > 0).select("record_id", "concurrent_to"), "links")
-    links = links.withColumn("b", F.array_min("concurrent_to"))
+    links = records.filter(F.size("concurrent_to") > 0).select("record_id", "concurrent_to", F.array_min("concurrent_to").alias("b"))
     several = links.select(F.explode("concurrent_to").alias("a"), "b").filter("a <> b")
     named = links.select(F.explode("concurrent_to").alias("a")).distinct()
     onward = join_checked(links.select(F.col("record_id").alias("a"), "b"), named, "a", "left_semi").filter("a <> b")
@@ -245,11 +245,14 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     capture of its own.  ``capture`` is the id of one of the records named.
     ``response`` is a response or revisit record.  A capture without one of the
     records has null there; of several in one role, the first by payload digest
-    and id is taken.  Records without an id are left out.  ``records`` is
-    computed twice: for the links alone, and with the payloads.
+    and id is taken.  Records without an id are left out.
     """
-    run = RunFolder(records.sparkSession)
-    records = records.filter(F.col("record_id").isNotNull())
+    spark = records.sparkSession
+    run = RunFolder(spark)
+    # Archives are parsed once; the links are then read without the payloads.
+    known = records.filter(F.col("record_id").isNotNull())
+    known.write.option("compression", "zstd").parquet(run.stage_path("records"))
+    records = spark.read.schema(known.schema).parquet(run.stage_path("records"))
     stars = records.withColumn("star", F.coalesce(F.array_min("concurrent_to"), "record_id"))
     joined = join_checked(stars, _joined_stars(records, run), "star", "left")
     part = F.struct("record_id", "record_type", "headers", "http", "payload")
