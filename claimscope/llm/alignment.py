@@ -2,8 +2,8 @@
 
 One tokenizer is a byte-level vocabulary of the tokenizers library, the other a
 sentencepiece model with byte fallback.  Both cut the bytes of a space and the
-text.  The libraries say where tokens lie only to whole characters; tokens that
-hold parts of one are placed by the bytes that they stand for.
+text.  Tokens are placed by the bytes that they stand for, since the libraries
+say where tokens lie only to whole characters.
 
 Neither vocabulary has a token that reaches across the begin of white space, so
 texts are cut there, and a worker aligns each distinct stretch once.
@@ -86,33 +86,23 @@ class Aligner:
         byte = _BYTE_PIECE.fullmatch(piece)
         return bytes([int(byte[1], 16)]) if byte else piece.replace(_SPACE_MARK, " ").encode()
 
-    def _tokens_a(self, stretches: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        """Ids and ends in characters of each stretch."""
-        coded = self.a.encode_batch(stretches, add_special_tokens=False)
-        return [c.ids for c in coded], [[end for _, end in c.offsets] for c in coded]
-
-    def _tokens_b(self, stretches: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        """Ids and ends in bytes of each stretch; the model adds the space that each text begins with."""
-        ids, ends = [], []
-        inputs = [s[1:] if s[0] == " " else s for s in stretches]
-        for stretch, found in zip(stretches, self.b.encode(inputs, return_type="proto", num_threads=1), strict=True):
-            pieces = found.pieces
+    def _ids_a(self, stretches: list[str]) -> list[list[int]]:
+        return [c.ids for c in self.a.encode_batch_fast(stretches, add_special_tokens=False)]
+
+    def _ids_b(self, stretches: list[str]) -> list[list[int]]:
+        """Ids of each stretch; the model adds the space that each text begins with."""
+        found = self.b.encode([s[1:] if s[0] == " " else s for s in stretches], out_type=int, num_threads=1)
+        for i, stretch in enumerate(stretches):
             if stretch == " ":
-                ids.append([self.space])
-                ends.append([1])
-            elif stretch[0] == " ":
-                ids.append([p.id for p in pieces])
-                ends.append([p.end + 1 for p in pieces])
-            else:
+                found[i] = [self.space]
+            elif stretch[0] != " ":
                 # Before a line feed the added space is a token of its own, and not part of the text.
-                ids.append([p.id for p in pieces][1:])
-                ends.append([p.end for p in pieces][1:])
-        return ids, ends
+                del found[i][0]
+        return found
 
     def _learn(self, fresh: list[str]) -> None:
         """Align new stretches, all at once, and remember them."""
-        ids_a, chars_a = self._tokens_a(fresh)
-        ids_b, coarse_b = self._tokens_b(fresh)
+        ids_a, ids_b = self._ids_a(fresh), self._ids_b(fresh)
         whole = lambda known, ids: b"".join([known[i] for i in ids])
         text = "".join(fresh).encode()
         if whole(self.bytes_a, chain.from_iterable(ids_a)) != text or whole(self.bytes_b, chain.from_iterable(ids_b)) != text:
@@ -120,22 +110,13 @@ class Aligner:
             bad = [s for s, g in zip(fresh, good, strict=True) if not g]
             if bad:
                 self._remember(bad, [""] * len(bad), np.tile([-1, -1, 0, 0], (len(bad), 1)), self.pairs[:0])
-                fresh, ids_a, chars_a, ids_b, coarse_b = (list(compress(x, good)) for x in (fresh, ids_a, chars_a, ids_b, coarse_b))
-                text = "".join(fresh).encode()
+                fresh, ids_a, ids_b = (list(compress(x, good)) for x in (fresh, ids_a, ids_b))
         if not fresh:
             return
-        data = np.frombuffer(text, np.uint8)
-        begins = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))  # of every character
-        first_char = np.cumsum([0, *map(len, fresh)])
-        first_byte = begins[first_char]
         a, of_a = _flat(ids_a)
         b, of_b = _flat(ids_b)
-        # The libraries' ends are right where all is ASCII; tokens elsewhere end where their bytes do.
-        ascii_only = np.diff(first_byte) == np.diff(first_char)
-        coarse_a = begins[_flat(chars_a)[0] + np.repeat(first_char[:-1], np.diff(of_a))]
-        coarse_b = _flat(coarse_b)[0] + np.repeat(first_byte[:-1], np.diff(of_b))
-        ends_a = np.where(np.repeat(ascii_only, np.diff(of_a)), coarse_a, np.cumsum(self.sizes_a[a]))
-        ends_b = np.where(np.repeat(ascii_only, np.diff(of_b)), coarse_b, np.cumsum(self.sizes_b[b]))
+        # The tokens' bytes are those of the text, so each token ends where its bytes do.
+        ends_a, ends_b = np.cumsum(self.sizes_a[a]), np.cumsum(self.sizes_b[b])
         _, last_a, last_b = np.intersect1d(ends_a, ends_b, assume_unique=True, return_indices=True)
 
         # Each group is written as its ids of A, then those of B.

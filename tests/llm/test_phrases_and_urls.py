@@ -95,6 +95,20 @@ def test_stretches_aligned_apart_equal_whole_texts(text):
     assert (n_a, n_b, digest) == want[:3] and n_groups == n_links == counts.sum() == len(want[3])
 
 
+def test_alignment_needs_ids_only(monkeypatch):
+    """The places of tokens follow from the ids; asking the model for them as well costs more than the ids."""
+    text = "idsonly naïve\n  stretches"
+    want, model = _aligned_by_hand(text), ALIGNER.b
+
+    class IdsOnly:
+        def encode(self, texts, out_type, num_threads):
+            return model.encode(texts, out_type=int, num_threads=num_threads)
+
+    monkeypatch.setattr(ALIGNER, "b", IdsOnly())
+    n_a, n_b, _, n_links, digest, *_ = next(ALIGNER.align_texts([text]))
+    assert (n_a, n_b, digest, n_links) == (*want[:3], len(want[3]))
+
+
 def test_alignment_counts_over_all_texts(spark):
     texts = [None, "", "The cat sat.\nThe  cat", "naïve café 🙂🙂", "U+2581 ▁ is changed", "word " * 3000, "The cat sat.\nThe  cat", "unbelievable tokenization"]
     docs = spark.createDataFrame([(i % 7, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, pair string")
