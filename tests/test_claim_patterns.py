@@ -82,6 +82,17 @@ def test_closeness_equals_the_matrix_solution(spark):
     assert got["D"] == 0 < got["C"] < got["B"] < got["A"]
 
 
+def test_links_are_not_moved_again_in_a_step(spark):
+    links = spark.createDataFrame([("A", "m1"), ("B", "m1"), ("B", "m2")], "Provider string, link string")
+    dealt = links.repartition(4, "link").sortWithinPartitions("link").persist()
+    dealt.count()
+    found = provider_network.passed_on(dealt, spark.createDataFrame([("A", 1.0), ("B", 0.0)], "Provider string, value double"), 100)
+    assert {tuple(r) for r in found.collect()} == {("A", 0.5), ("B", 0.25)}
+    moves = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in line]
+    assert not [line for line in moves if "link" in line and "REPARTITION_BY_NUM" not in line]
+    dealt.unpersist()
+
+
 def test_every_other_provider_has_a_closeness(spark, small_folder):
     near = provider_network.providers_near_fraud(spark, small_folder).toPandas()
     want = duckdb_rows(
