@@ -29,10 +29,13 @@ _CODE_COLUMNS = [*DIAGNOSIS_CODE_COLUMNS, *PROCEDURE_CODE_COLUMNS]
 
 
 def _cells(rows: DataFrame) -> DataFrame:
-    """One row per code of a claim, and one without code for a claim that has none."""
+    """One row per code of a claim, and one without code for a claim that has none.
+
+    Kinds and columns are numbers in their order above: there are many cells, and names would be most of each.
+    """
     cells = F.array(*[
-        F.struct(F.lit(kind).alias("kind"), F.lit(column).alias("place"), F.col(column).alias("code"))
-        for kind, columns in _KINDS.items() for column in columns
+        F.struct(F.lit(kind).alias("kind"), F.lit(_CODE_COLUMNS.index(column)).alias("place"), F.col(column).alias("code"))
+        for kind, columns in enumerate(_KINDS.values()) for column in columns
     ])
     filled = F.filter(cells, lambda cell: cell["code"].isNotNull())
     return rows.select(ROW_ID, "ClaimID", "Provider", F.explode_outer(filled).alias("cell")).select("*", "cell.*").drop("cell")
@@ -72,7 +75,7 @@ def encode_by_others(claims: DataFrame, labels: DataFrame, run: RunFolder) -> Da
     others = run.materialize(others, "shares_of_others")
     found = join_checked(cells, others, ["Provider", "kind", "code"], "left")
     by_row = found.groupBy(ROW_ID, "ClaimID", "Provider").agg(
-        *[F.max(F.when(F.col("place") == column, F.col("p1"))).alias(column) for column in _CODE_COLUMNS]
+        *[F.max(F.when(F.col("place") == place, F.col("p1"))).alias(column) for place, column in enumerate(_CODE_COLUMNS)]
     )
     shares = [
         F.coalesce(share, F.lit(UNKNOWN_SHARE)).alias(f"{column}_class_{k}")
@@ -83,7 +86,7 @@ def encode_by_others(claims: DataFrame, labels: DataFrame, run: RunFolder) -> Da
 
     rest = join_checked(claims, known.select("Provider"), "Provider", "left_anti")
     p1 = _share(F.col("all_fraud"), F.col("all_n"))
-    for kind, columns in _KINDS.items():
+    for kind, columns in enumerate(_KINDS.values()):
         lookup = total.filter(F.col("kind") == kind).select("code", (1 - p1).alias("p0"), p1.alias("p1"))
         rest = target_encode(rest, lookup, columns)
     return seen.unionByName(rest.select(*seen.columns))

@@ -51,6 +51,12 @@ def _best_cuts(series: list[int], least: int, cost: float) -> list[int]:
     return min(ways)[2]
 
 
+def test_code_cells_carry_numbers_not_names(spark):
+    rows = spark.range(1).select(F.col("id").alias("row_id"), *[F.lit("x").alias(c) for c in ("ClaimID", "Provider", *leak_free_codes._CODE_COLUMNS)])
+    types = dict(leak_free_codes._cells(rows).dtypes)
+    assert (types["kind"], types["place"]) == ("int", "int")
+
+
 def test_cuts_equal_brute_force():
     rng = np.random.default_rng(5)
     series = rng.poisson(rng.choice([0.2, 1, 6], size=(150, 4)).repeat(3, axis=1))
