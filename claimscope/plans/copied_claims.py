@@ -37,32 +37,39 @@ def claim_codes(claims: DataFrame) -> DataFrame:
 def similar_sets(sets: DataFrame, percent: int = LEAST_PERCENT) -> DataFrame:
     """(Provider, codes_1, codes_2, similarity) of a provider's different code sets that are alike, each pair once.
 
-    ``sets`` has distinct rows (Provider, codes).
+    ``sets`` has distinct rows (Provider, codes).  They are numbered, and read more
+    than once, so it should be a written table.
     """
-    cells = sets.select("Provider", "codes", F.explode("codes").alias("code"))
-    counts = cells.groupBy("Provider", "code").agg(F.count(F.lit(1)).alias("n"))
-    ranked = cells.join(counts, ["Provider", "code"]).groupBy("Provider", "codes")
+    sets = sets.select("Provider", "codes", F.size("codes").alias("size"), F.monotonically_increasing_id().alias("set"))
+    # A code in no other set of its provider only counts for the size: it can't be shared.
+    cells = sets.select("Provider", "set", "size", F.explode("codes").alias("code"))
+    counts = cells.groupBy("Provider", "code").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    ranked = cells.join(counts, ["Provider", "code"]).groupBy("Provider", "set", "size")
     ranked = ranked.agg(F.array_sort(F.collect_list(F.struct("n", "code"))).alias("by_rarity"))
-    size = F.size("codes")
-    needed = F.ceil(size * percent / 100)
-    rare = F.explode(F.slice("by_rarity", F.lit(1), (size - needed + 1).cast("int")))
-    index = ranked.select("Provider", "codes", rare.alias("rare")).select("Provider", "codes", "rare.code")
-
-    one, other = (index.withColumnRenamed("codes", f"codes_{i}") for i in (1, 2))
-    less, more = (f(F.size("codes_1"), F.size("codes_2")) for f in (F.least, F.greatest))
-    pairs = one.join(other, ["Provider", "code"]).filter((F.col("codes_1") < F.col("codes_2")) & (less * 100 >= more * percent))
+    needed = F.ceil(F.col("size") * percent / 100)
+    rare = F.slice("by_rarity", F.lit(1), F.greatest(F.size("by_rarity") - needed + 1, F.lit(0)).cast("int"))
+    index = ranked.select("Provider", "set", "size", F.col("by_rarity.code").alias("codes"), F.explode(rare).alias("rare"))
+    index = index.select("Provider", F.col("rare.code").alias("code"), "set", "size", "codes")
+
+    one, other = (index.toDF("Provider", "code", f"set_{i}", f"size_{i}", f"codes_{i}") for i in (1, 2))
+    less, more = (f("size_1", "size_2") for f in (F.least, F.greatest))
+    pairs = one.join(other, ["Provider", "code"]).filter((F.col("set_1") < F.col("set_2")) & (less * 100 >= more * percent))
     shared = F.size(F.array_intersect("codes_1", "codes_2"))
-    either = F.size("codes_1") + F.size("codes_2") - shared
+    either = F.col("size_1") + F.col("size_2") - shared
     alike = pairs.filter(shared * 100 >= either * percent)
-    return alike.select("Provider", "codes_1", "codes_2", (shared / either).alias("similarity")).distinct()
+    alike = alike.select("Provider", "set_1", "set_2", (shared / either).alias("similarity")).distinct()
+    for i in (1, 2):
+        alike = alike.join(sets.select(F.col("set").alias(f"set_{i}"), F.col("codes").alias(f"own_{i}")), f"set_{i}")
+    return alike.select("Provider", F.least("own_1", "own_2").alias("codes_1"), F.greatest("own_1", "own_2").alias("codes_2"), "similarity")
 
 
 def copied_pairs(claims: DataFrame, run: RunFolder) -> DataFrame:
     """Pairs of alike claims of one provider for different members, each once, by ascending member."""
     coded = claim_codes(claims).filter(F.size("codes") >= FEWEST_CODES)
     coded = run.materialize(coded.filter("Provider IS NOT NULL AND BeneID IS NOT NULL"), "claim_codes")
-    sets = run.materialize(coded.select("Provider", "codes").distinct(), "code_sets")
-    equal = sets.select("Provider", F.col("codes").alias("codes_1"), F.col("codes").alias("codes_2"), F.lit(1.0).alias("similarity"))
+    sets = run.materialize(coded.groupBy("Provider", "codes").agg(F.count(F.lit(1)).alias("n")), "code_sets")
+    # A set of one claim has no equal one.
+    equal = sets.filter("n > 1").select("Provider", F.col("codes").alias("codes_1"), F.col("codes").alias("codes_2"), F.lit(1.0).alias("similarity"))
     pairs = run.materialize(equal.unionByName(similar_sets(sets)), "alike_sets")
     for i in (1, 2):
         own = coded.select("Provider", F.col("codes").alias(f"codes_{i}"), F.struct("BeneID", "ClaimID").alias(f"claim_{i}"))

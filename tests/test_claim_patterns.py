@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pytest
 
@@ -24,6 +26,13 @@ def test_similar_sets_share_three_quarters(spark):
     assert got == {("abc", "abcd", 0.75), ("abc", "abce", 0.75), ("abcd", "abcde", 0.8), ("abcde", "abce", 0.8)}
 
 
+def test_no_code_takes_the_whole_set_along(spark):
+    sets = spark.createDataFrame([("P", list("abcd"))], "Provider string, codes array<string>")
+    plan = copied_claims.similar_sets(sets)._jdf.queryExecution().optimizedPlan().toString()
+    cells = re.findall(r"Generate explode\(codes#\d+\)(, \[\d+\])?", plan)
+    assert cells and all(cells)  # each names the list as a column that ends there
+
+
 @pytest.mark.parametrize("folder", ["small_folder", "odd_folder"])
 def test_episodes_equal_sql(spark, request, folder):
     folder = request.getfixturevalue(folder)
