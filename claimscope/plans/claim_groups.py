@@ -13,6 +13,8 @@ from claimscope.sources.tables import ClaimInputs
 
 # Days after the end of a claim within which the next one continues the episode.
 EPISODE_GAP = 30
+# Claims whose members are put in order by one task, on average: its memory does not depend on the size of the tables.
+CLAIMS_AT_ONCE = 100_000
 
 # The share of a diagnosis's claims that is paid no more than its limit, and the reciprocal of the rank error.
 LIMIT_SHARE = 0.99
@@ -24,7 +26,7 @@ def _stacked(spark: SparkSession, folder: str) -> DataFrame:
     return stack_claims(inputs.read(spark, "inpatient_claims"), inputs.read(spark, "outpatient_claims"))
 
 
-def episodes(claims: DataFrame, gap: int = EPISODE_GAP) -> DataFrame:
+def episodes(claims: DataFrame, gap: int = EPISODE_GAP, at_once: int = CLAIMS_AT_ONCE) -> DataFrame:
     """One row per member and episode: its days, claims, stays, providers and amount.
 
     Claims that begin at most ``gap`` days after the end of an earlier one
@@ -38,6 +40,7 @@ def episodes(claims: DataFrame, gap: int = EPISODE_GAP) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.sum("Admitted").alias("stays"), F.sum("InscClaimAmtReimbursed").alias("paid")
     )
     days = days.withColumn("last", F.when(F.col("first").isNotNull(), F.col("last")))
+    days = days.repartition(claims.count() // at_once + 1, "BeneID")
     member = Window.partitionBy("BeneID").orderBy("first", "last", "Provider")
     until_now = F.max("last").over(member.rowsBetween(Window.unboundedPreceding, -1))
     begins = F.coalesce(F.datediff("first", until_now) > gap, F.col("first").isNotNull())

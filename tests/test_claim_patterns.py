@@ -60,6 +60,13 @@ def test_gaps_overlaps_and_missing_dates(spark):
     ]
 
 
+def test_more_claims_take_more_tasks_not_larger_ones(spark, small_folder):
+    claims = claim_groups._stacked(spark, small_folder)
+    found = claim_groups.episodes(claims, at_once=100)
+    assert found.rdd.getNumPartitions() == claims.count() // 100 + 1
+    assert_same_rows(found, small_folder, claim_groups.TREATMENT_EPISODES_SQL)
+
+
 def test_amounts_above_the_limit(spark, small_folder):
     found = claim_groups.unusual_claim_amounts(spark, small_folder).toPandas()
     claims = duckdb_rows(
