@@ -17,7 +17,7 @@ from tests.fixtures import write_batch
 
 
 def _multiset(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=repr)  # providers without claims have no ClaimID
 
 
 def test_fingerprint_follows_the_inputs(spark, tmp_path):
